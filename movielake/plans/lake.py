@@ -146,3 +146,25 @@ def non_empty_report(spark: SparkSession, root: str) -> DataFrame:
     """Per lake table, whether it holds at least one row."""
     flags = [(name, not read_table(spark, root, name).isEmpty()) for name in LAKE_TABLE_ORDER]
     return spark.createDataFrame(flags, "table_name string, has_rows boolean")
+
+
+def register_views(spark: SparkSession, root: str) -> None:
+    """Expose the seven written tables to SQL under their own names."""
+    for name in LAKE_TABLE_ORDER:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+
+
+def load_titles(inputs: Inputs, output_root: str, scope: Scope, replace_partitions_only: bool = False) -> None:
+    """Build and write only the title dimension for ``scope``.
+
+    With ``replace_partitions_only`` the region and year partitions of this
+    scope are replaced and all others stay, so years can be loaded one by one
+    and reloading a year is idempotent.
+    """
+    titles = M.movies_titles(inputs.raw("title_basics"), inputs.raw("title_akas"), scope)
+    titles = titles.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        require_rows(titles, "movies_titles")
+        write_table(titles, output_root, "movies_titles", replace_partitions_only)
+    finally:
+        titles.unpersist()

@@ -36,6 +36,19 @@ def _in_scope(fact: DataFrame, scope: Scope | None) -> DataFrame:
     return fact.where(keep)
 
 
+# The most-voted report written as SQL over the registered lake tables.
+TOP_VOTED_SPARK_SQL = """
+SELECT imdb_title_id, sort_array(collect_list(title)) AS title, imdb_total_votes, imdb_avg_rating,
+       region, language, start_year
+FROM movies_ratings
+WHERE language IS NULL OR language = 'en'
+GROUP BY imdb_title_id, imdb_total_votes, imdb_avg_rating, region, language, start_year
+ORDER BY imdb_total_votes DESC NULLS LAST, imdb_title_id, region, language NULLS LAST, start_year,
+         imdb_avg_rating NULLS LAST
+LIMIT 10
+"""
+
+
 def voted_order() -> list[Column]:
     return [
         F.col("imdb_total_votes").desc_nulls_last(),

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from movielake.config import Scope
-from movielake.plans import lake, movies, reports
+from movielake.plans import catalog, documents, lake, movies, people, reports, validation
+from movielake.schemas import DUMP_COLUMNS, LATEST_SCHEMA, QUARANTINE_SCHEMA
 from movielake.session import fresh_folder
-from movielake.sinks.tables import read_table, write_table
-from movielake.sources.documents import scan_documents, staging_rows
+from movielake.sinks.tables import read_parquet_table, read_table, write_parquet, write_table
+from movielake.sources.documents import quarantine, scan_documents, staging_rows
+from movielake.sources.dumps import typed as typed_dump
 from movielake.sources.inputs import Inputs
 
 DEFAULT = Scope()
@@ -150,3 +152,218 @@ def top_grossing_by_region_year(spark: SparkSession, root: str) -> DataFrame:
 
 def build_lake(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
     return lake.build_lake(Inputs(spark, root), fresh_folder(spark, "lake"), scope).table_rows
+
+
+def quality_non_empty(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_folder(spark, "lake")
+    lake.build_lake(Inputs(spark, root), out, DEFAULT)
+    return lake.non_empty_report(spark, out)
+
+
+def sql_over_views(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_folder(spark, "lake")
+    lake.build_lake(Inputs(spark, root), out, DEFAULT)
+    lake.register_views(spark, out)
+    return spark.sql(reports.TOP_VOTED_SPARK_SQL)
+
+
+def year_partition_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Load 2020 and then 2021 into one title table, replacing only the partitions written."""
+    inputs = Inputs(spark, root)
+    out = fresh_folder(spark, "lake")
+    for year in (2020, 2021):
+        lake.load_titles(inputs, out, Scope(year=year, region="US"), replace_partitions_only=True)
+    return read_table(spark, out, "movies_titles")
+
+
+# --- round trips ---------------------------------------------------------------------
+
+
+def partitioned_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    return _written(spark, _titles(Inputs(spark, root), UNSCOPED), "titles", "movies_titles")
+
+
+def crew_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    crew = movies_principal_crew(spark, root)
+    folder = fresh_folder(spark, "crew")
+    write_table(crew, folder, "movies_principal_crew", partition_by=["imdb_title_id"])
+    return read_table(spark, folder, "movies_principal_crew")
+
+
+def names_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    return _written(spark, movies_crew_names(spark, root), "names", "movies_crew_names")
+
+
+# --- scans -------------------------------------------------------------------------------
+
+
+def _scan(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return typed_dump(Inputs(spark, root).raw(table), table)
+
+
+def scan_title_basics(spark: SparkSession, root: str) -> DataFrame:
+    return _scan(spark, root, "title_basics")
+
+
+def scan_title_akas(spark: SparkSession, root: str) -> DataFrame:
+    return _scan(spark, root, "title_akas")
+
+
+def scan_title_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return _scan(spark, root, "title_ratings")
+
+
+def scan_title_principals(spark: SparkSession, root: str) -> DataFrame:
+    return _scan(spark, root, "title_principals")
+
+
+def scan_name_basics(spark: SparkSession, root: str) -> DataFrame:
+    return _scan(spark, root, "name_basics")
+
+
+def scan_tmdb_json(spark: SparkSession, root: str) -> DataFrame:
+    return scan_documents(Inputs(spark, root).documents())
+
+
+def tmdb_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    folder = fresh_folder(spark, "quarantine")
+    write_parquet(quarantine(Inputs(spark, root).documents()), f"{folder}/tmdb_quarantine")
+    return read_parquet_table(spark, f"{folder}/tmdb_quarantine", QUARANTINE_SCHEMA)
+
+
+def source_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return validation.validation_reports({t: inputs.raw(t) for t in DUMP_COLUMNS})
+
+
+def source_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return validation.key_conflicts_all({t: inputs.raw(t) for t in DUMP_COLUMNS})
+
+
+def json_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    return documents.field_profile(Inputs(spark, root).documents())
+
+
+# --- documents ---------------------------------------------------------------------------
+
+
+def _latest(inputs: Inputs) -> DataFrame:
+    return documents.latest_documents(scan_documents(inputs.documents()))
+
+
+def tmdb_latest_documents(spark: SparkSession, root: str) -> DataFrame:
+    folder = fresh_folder(spark, "latest")
+    path = f"{folder}/tmdb_latest_documents"
+    write_parquet(_latest(Inputs(spark, root)), path, sort_by=["id"])
+    return read_parquet_table(spark, path, LATEST_SCHEMA)
+
+
+def tmdb_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    return documents.duplicate_titles(scan_documents(Inputs(spark, root).documents()))
+
+
+def unmatched_tmdb_docs(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return documents.unmatched_documents(scan_documents(inputs.documents()), inputs.raw("title_basics"))
+
+
+# --- catalogue analytics -----------------------------------------------------------------
+
+
+def genre_year_summary(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return catalog.genre_year_summary(inputs.raw("title_basics"), inputs.raw("title_ratings"))
+
+
+def ratings_coverage_by_year(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return catalog.ratings_coverage_by_year(inputs.raw("title_basics"), inputs.raw("title_ratings"))
+
+
+def vote_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return catalog.vote_count_quantiles(inputs.raw("title_basics"), inputs.raw("title_ratings"))
+
+
+def runtime_quantiles_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.runtime_quantiles_by_genre(Inputs(spark, root).raw("title_basics"))
+
+
+def top_rated_min_votes(spark: SparkSession, root: str, min_votes: int = 1000) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return catalog.top_rated_min_votes(_titles(inputs, DEFAULT), inputs.raw("title_ratings"), min_votes)
+
+
+def region_language_counts(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return catalog.region_language_counts(inputs.raw("title_basics"), inputs.raw("title_akas"))
+
+
+def title_name_groups(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.title_name_groups(Inputs(spark, root).raw("title_basics"))
+
+
+def known_for_movies(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return catalog.known_for_movies(inputs.raw("name_basics"), inputs.raw("title_basics"))
+
+
+def release_year_check(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return catalog.release_year_check(inputs.raw("title_basics"), _tmdb(inputs))
+
+
+def return_on_budget(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return catalog.return_on_budget(inputs.raw("title_basics"), _latest(inputs))
+
+
+def rating_source_gap(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return catalog.rating_source_gap(inputs.raw("title_basics"), inputs.raw("title_ratings"), _latest(inputs))
+
+
+# --- people and credits ---------------------------------------------------------------------
+
+
+def most_credited_people(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return people.most_credited_people(inputs.raw("title_principals"), inputs.raw("name_basics"))
+
+
+def person_filmography(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return people.person_filmography(inputs.raw("title_principals"), inputs.raw("title_basics"))
+
+
+def distinct_people_by_year(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return people.distinct_people_by_year(inputs.raw("title_principals"), inputs.raw("title_basics"))
+
+
+def heavy_hitter_people(spark: SparkSession, root: str) -> DataFrame:
+    return people.heavy_hitter_people(Inputs(spark, root).raw("title_principals"))
+
+
+def profession_counts(spark: SparkSession, root: str) -> DataFrame:
+    return people.profession_counts(Inputs(spark, root).raw("name_basics"))
+
+
+def credits_by_category_year(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return people.credits_by_category_year(inputs.raw("title_principals"), inputs.raw("title_basics"))
+
+
+def cast_size_by_movie(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return people.cast_size_by_movie(inputs.raw("title_principals"), inputs.raw("title_basics"))
+
+
+def character_names(spark: SparkSession, root: str) -> DataFrame:
+    return people.character_names(Inputs(spark, root).raw("title_principals"))
+
+
+def orphan_credits(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return people.orphan_credits(inputs.raw("title_principals"), inputs.raw("name_basics"))

@@ -179,3 +179,11 @@ LAKE_TABLE_ORDER = [
     "movies_principal_crew",
     "movies_crew_names",
 ]
+
+QUARANTINE_SCHEMA = columns("file_name string, element int, reason string, field string")
+
+LATEST_SCHEMA = columns(
+    "id bigint, imdb_id string, revenue bigint, budget bigint, overview string, popularity double, "
+    "release_date string, status string, vote_average double, vote_count bigint, file_name string, "
+    "landed_at timestamp"
+)
