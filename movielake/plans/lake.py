@@ -80,11 +80,18 @@ def tmdb_staging(docs: DataFrame) -> tuple[DataFrame, Observation, Observation]:
 
 
 def table_counts(spark: SparkSession, root: str, names: list[str] = LAKE_TABLE_ORDER) -> DataFrame:
-    """Rows per written table, repeated rows included."""
+    """Rows per written table, repeated rows included, read from the tables."""
     counts = [(name, read_table(spark, root, name).count()) for name in names]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def write_counted(df: DataFrame, root: str, name: str, **options) -> int:
+    """Write a lake table and return its row count, counted while writing."""
+    observation = Observation(f"{name}_rows")
+    write_table(df.observe(observation, F.count(F.lit(1)).alias("rows")), root, name, **options)
+    return int(observation.get["rows"])
+
+
 def build_lake(
     inputs: Inputs,
     output_root: str,
@@ -104,42 +111,59 @@ def build_lake(
 
     titles = M.movies_titles(inputs.raw("title_basics"), inputs.raw("title_akas"), scope)
     titles = titles.persist(StorageLevel.MEMORY_AND_DISK)
+    rows: dict[str, int] = {}
     try:
         require_rows(titles, "movies_titles")
-        write_table(titles, output_root, "movies_titles", replace_partitions_only)
+        rows["movies_titles"] = write_counted(
+            titles, output_root, "movies_titles", replace_partitions_only=replace_partitions_only
+        )
     finally:
         titles.unpersist()
     titles = read_table(spark, output_root, "movies_titles")
 
     staging, files_obs, fields_obs = tmdb_staging(inputs.documents())
     observations["documents"], observations["document_fields"] = files_obs, fields_obs
-    write_table(staging, output_root, "tmdb_movies")
+    rows["tmdb_movies"] = write_counted(staging, output_root, "tmdb_movies")
     tmdb = read_table(spark, output_root, "tmdb_movies")
 
     basics, observations["title_basics"] = observed_dump(inputs, "title_basics")
     akas, observations["title_akas"] = observed_dump(inputs, "title_akas")
     details = M.movies_titles_details(basics, akas, tmdb, scope)
-    write_table(details, output_root, "movies_titles_details", replace_partitions_only)
+    rows["movies_titles_details"] = write_counted(
+        details, output_root, "movies_titles_details", replace_partitions_only=replace_partitions_only
+    )
 
     ratings_raw, observations["title_ratings"] = observed_dump(inputs, "title_ratings")
-    write_table(M.movies_ratings(titles, ratings_raw, tmdb), output_root, "movies_ratings", replace_partitions_only)
-    write_table(M.movies_finances(titles, tmdb), output_root, "movies_finances", replace_partitions_only)
+    rows["movies_ratings"] = write_counted(
+        M.movies_ratings(titles, ratings_raw, tmdb),
+        output_root,
+        "movies_ratings",
+        replace_partitions_only=replace_partitions_only,
+    )
+    rows["movies_finances"] = write_counted(
+        M.movies_finances(titles, tmdb), output_root, "movies_finances", replace_partitions_only=replace_partitions_only
+    )
 
     principals, observations["title_principals"] = observed_dump(inputs, "title_principals")
     crew = M.movies_principal_crew(principals, titles)
     if credits_folder_per_title:
-        write_table(crew, output_root, "movies_principal_crew", partition_by=["imdb_title_id"])
+        rows["movies_principal_crew"] = write_counted(
+            crew, output_root, "movies_principal_crew", partition_by=["imdb_title_id"]
+        )
     else:
-        write_table(crew, output_root, "movies_principal_crew", sort_by=["imdb_title_id", "ordering"])
+        rows["movies_principal_crew"] = write_counted(
+            crew, output_root, "movies_principal_crew", sort_by=["imdb_title_id", "ordering"]
+        )
     crew = read_table(spark, output_root, "movies_principal_crew")
 
     names, observations["name_basics"] = observed_dump(inputs, "name_basics")
-    write_table(M.movies_crew_names(names, crew), output_root, "movies_crew_names")
+    rows["movies_crew_names"] = write_counted(M.movies_crew_names(names, crew), output_root, "movies_crew_names")
 
     metrics = {name: dict(obs.get) for name, obs in observations.items()}
     for name, values in metrics.items():
         log.info("input quality %s: %s", name, values)
-    return LakeBuild(table_counts(spark, output_root), metrics)
+    counts = spark.createDataFrame([(n, rows[n]) for n in LAKE_TABLE_ORDER], "table_name string, rows bigint")
+    return LakeBuild(counts, metrics)
 
 
 def non_empty_report(spark: SparkSession, root: str) -> DataFrame:
