@@ -235,3 +235,84 @@ QUALITY_NON_EMPTY_SQL = _with(lake_ctes(), """SELECT table_name, n > 0 AS has_ro
   UNION ALL SELECT 'movies_finances', count(*) FROM finances_fact
   UNION ALL SELECT 'movies_principal_crew', count(*) FROM crew
   UNION ALL SELECT 'movies_crew_names', count(*) FROM crew_names)""")
+
+
+# --- rating feed -----------------------------------------------------------------------------------
+
+FEED_CTES = """readings AS (SELECT DISTINCT * FROM rating_updates),
+on_time AS (SELECT * FROM readings WHERE landed_at <= observed_at + INTERVAL 48 HOURS),
+feed_state AS (
+  SELECT tconst, arg_max(numVotes, (observed_at, update_id)) AS num_votes,
+         arg_max(averageRating, (observed_at, update_id)) FILTER (WHERE averageRating IS NOT NULL) AS avg_rating,
+         max(observed_at) AS as_of, count(*) AS readings
+  FROM readings GROUP BY tconst
+),
+daily AS (
+  SELECT tconst, CAST(observed_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS readings,
+         arg_max(numVotes, (observed_at, update_id)) AS end_votes
+  FROM on_time GROUP BY tconst, CAST(observed_at AT TIME ZONE 'UTC' AS DATE)
+),
+daily_gain AS (
+  SELECT tconst, day, readings, end_votes, end_votes - lag(end_votes) OVER (PARTITION BY tconst ORDER BY day) AS gain
+  FROM daily
+)"""
+
+_DUMP_BASE_CTE = """dump_base AS (
+  SELECT tconst, arg_max(numVotes, (numVotes, averageRating)) AS numVotes,
+         arg_max(averageRating, (numVotes, averageRating)) AS averageRating
+  FROM t_title_ratings GROUP BY tconst
+),
+ratings_table AS (
+  SELECT coalesce(d.tconst, f.tconst) AS tconst,
+         CASE WHEN f.tconst IS NOT NULL THEN f.num_votes ELSE CAST(d.numVotes AS BIGINT) END AS num_votes,
+         coalesce(f.avg_rating, d.averageRating) AS avg_rating,
+         CASE WHEN f.tconst IS NOT NULL THEN 'feed' ELSE 'dump' END AS source,
+         f.as_of
+  FROM dump_base d FULL OUTER JOIN feed_state f ON f.tconst = d.tconst
+)"""
+
+RATINGS_STREAM_LATEST_SQL = _with(FEED_CTES, "SELECT tconst, num_votes, avg_rating, as_of, readings FROM feed_state")
+
+DAILY_VOTE_GAIN_SQL = _with(FEED_CTES, "SELECT * FROM daily_gain")
+
+READINGS_PER_HOUR_SQL = _with(FEED_CTES, """
+SELECT date_trunc('hour', observed_at) AS window_start, count(*) AS readings, count(DISTINCT tconst) AS titles,
+       max(numVotes) AS max_votes
+FROM on_time GROUP BY date_trunc('hour', observed_at)""")
+
+LATE_READINGS_SQL = _with(FEED_CTES, """
+SELECT update_id, tconst, observed_at, landed_at,
+       CAST(floor((epoch_us(landed_at) - epoch_us(observed_at)) / 1000000) AS BIGINT) AS lateness_seconds
+FROM readings WHERE landed_at > observed_at + INTERVAL 48 HOURS""")
+
+TRENDING_TITLES_DAILY_SQL = _with(f"{DUMP_CTES},\n{FEED_CTES}", """
+SELECT day, CAST(rank AS INTEGER) AS rank, tconst, gain, b.primaryTitle AS primary_title FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY gain DESC, tconst) AS rank
+  FROM daily_gain WHERE gain IS NOT NULL) g
+LEFT JOIN (SELECT DISTINCT tconst AS id, primaryTitle FROM t_title_basics) b ON b.id = g.tconst
+WHERE rank <= 10""")
+
+RATINGS_LATEST_UPSERT_SQL = _with(f"{DUMP_CTES},\n{FEED_CTES},\n{_DUMP_BASE_CTE}", "SELECT * FROM ratings_table")
+
+RATING_HISTORY_SCD2_SQL = _with(FEED_CTES, """
+SELECT tconst, observed_at AS valid_from, averageRating AS avg_rating, numVotes AS num_votes,
+       lead(observed_at) OVER (PARTITION BY tconst ORDER BY observed_at) AS valid_to,
+       lead(observed_at) OVER (PARTITION BY tconst ORDER BY observed_at) IS NULL AS is_current
+FROM (
+  SELECT *, lag(averageRating) OVER w AS prev_rating, lag(numVotes) OVER w AS prev_votes,
+         row_number() OVER w AS n
+  FROM (SELECT tconst, observed_at, arg_max(averageRating, update_id) AS averageRating,
+               arg_max(numVotes, update_id) AS numVotes
+        FROM readings WHERE averageRating IS NOT NULL GROUP BY tconst, observed_at)
+  WINDOW w AS (PARTITION BY tconst ORDER BY observed_at))
+WHERE n = 1 OR prev_rating <> averageRating OR prev_votes <> numVotes""")
+
+MOVIES_RATINGS_REFRESH_SQL = _with(f"{lake_ctes()},\n{FEED_CTES},\n{_DUMP_BASE_CTE}", """
+SELECT t.imdb_title_id, t.title, t.region, t.language, t.start_year, r.num_votes AS imdb_total_votes,
+       r.avg_rating AS imdb_avg_rating, m.vote_count AS tmdb_total_votes, m.vote_average AS tmdb_avg_rating
+FROM titles t LEFT JOIN ratings_table r ON r.tconst = t.imdb_title_id
+LEFT JOIN tmdb m ON m.imdb_id = t.imdb_title_id""")
+
+TMDB_INCREMENTAL_INGEST_SQL = _with(DOCUMENT_CTES.strip(), """
+SELECT file_name, id, imdb_id, revenue, budget, overview, popularity, release_date, status, vote_average, vote_count
+FROM scanned WHERE id IS NOT NULL""")

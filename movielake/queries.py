@@ -12,13 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from movielake.config import Scope
-from movielake.plans import catalog, documents, lake, movies, people, reports, validation
-from movielake.schemas import DUMP_COLUMNS, LATEST_SCHEMA, QUARANTINE_SCHEMA
+from movielake.plans import catalog, documents, lake, movies, people, reports, trending, validation
+from movielake.schemas import (
+    DUMP_COLUMNS,
+    HISTORY_SCHEMA,
+    LATEST_SCHEMA,
+    QUARANTINE_SCHEMA,
+    RATINGS_TABLE_SCHEMA,
+    REFRESH_SCHEMA,
+)
 from movielake.session import fresh_folder
 from movielake.sinks.tables import read_parquet_table, read_table, write_parquet, write_table
 from movielake.sources.documents import quarantine, scan_documents, staging_rows
 from movielake.sources.dumps import typed as typed_dump
 from movielake.sources.inputs import Inputs
+from movielake.streaming import feed, merge
 
 DEFAULT = Scope()
 UNSCOPED = Scope.unscoped()
@@ -367,3 +375,41 @@ def character_names(spark: SparkSession, root: str) -> DataFrame:
 def orphan_credits(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     return people.orphan_credits(inputs.raw("title_principals"), inputs.raw("name_basics"))
+
+
+# --- rating feed (batch views of the feed table) -------------------------------------------
+
+
+def _feed_state(inputs: Inputs) -> DataFrame:
+    return merge.feed_state_batch(inputs.feed())
+
+
+def ratings_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every reading of the feed into the dump ratings; written keyed by title."""
+    inputs = Inputs(spark, root)
+    table = merge.merge_ratings(merge.dump_base(inputs.raw("title_ratings")), _feed_state(inputs))
+    folder = fresh_folder(spark, "ratings")
+    write_parquet(table, f"{folder}/ratings", sort_by=["tconst"])
+    return read_parquet_table(spark, f"{folder}/ratings", RATINGS_TABLE_SCHEMA)
+
+
+def rating_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    history = merge.rating_history(Inputs(spark, root).feed())
+    folder = fresh_folder(spark, "history")
+    write_parquet(history, f"{folder}/rating_history", sort_by=["tconst", "valid_from"])
+    return read_parquet_table(spark, f"{folder}/rating_history", HISTORY_SCHEMA)
+
+
+def movies_ratings_refresh(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
+    inputs = Inputs(spark, root)
+    table = merge.merge_ratings(merge.dump_base(inputs.raw("title_ratings")), _feed_state(inputs))
+    fact = merge.refreshed_ratings_fact(_titles(inputs, scope), table, _tmdb(inputs))
+    folder = fresh_folder(spark, "refresh")
+    write_parquet(fact, f"{folder}/movies_ratings", ["region", "start_year"], replace_partitions_only=True)
+    return read_parquet_table(spark, f"{folder}/movies_ratings", REFRESH_SCHEMA)
+
+
+def trending_titles_daily(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    days = feed.daily_per_title(inputs.feed().where(~feed.is_late()).distinct())
+    return trending.trending_titles(feed.gain_by_day(days), inputs.raw("title_basics"))

@@ -187,3 +187,14 @@ LATEST_SCHEMA = columns(
     "release_date string, status string, vote_average double, vote_count bigint, file_name string, "
     "landed_at timestamp"
 )
+
+RATINGS_TABLE_SCHEMA = columns("tconst string, num_votes bigint, avg_rating double, source string, as_of timestamp")
+
+HISTORY_SCHEMA = columns(
+    "tconst string, valid_from timestamp, avg_rating double, num_votes bigint, valid_to timestamp, is_current boolean"
+)
+
+REFRESH_SCHEMA = columns(
+    "imdb_title_id string, title string, region string, language string, start_year int, "
+    "imdb_total_votes bigint, imdb_avg_rating double, tmdb_total_votes bigint, tmdb_avg_rating double"
+)
