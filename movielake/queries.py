@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from movielake.config import Scope
-from movielake.plans import catalog, documents, lake, movies, people, reports, trending, validation
+from movielake.plans import catalog, documents, lake, movies, network, people, reports, trending, validation
 from movielake.schemas import (
     DUMP_COLUMNS,
     HISTORY_SCHEMA,
@@ -413,3 +413,21 @@ def trending_titles_daily(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     days = feed.daily_per_title(inputs.feed().where(~feed.is_late()).distinct())
     return trending.trending_titles(feed.gain_by_day(days), inputs.raw("title_basics"))
+
+
+# --- co-credit network ------------------------------------------------------------------------
+
+
+def co_credit_components(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return network.co_credit_components(inputs.raw("title_principals"), inputs.raw("title_basics"))
+
+
+def separation_degrees(spark: SparkSession, root: str, source: str = "nm0000000001") -> DataFrame:
+    inputs = Inputs(spark, root)
+    return network.separation_degrees(inputs.raw("title_principals"), inputs.raw("title_basics"), source)
+
+
+def person_rank(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return network.person_rank(inputs.raw("title_principals"), inputs.raw("title_basics"))
