@@ -69,3 +69,9 @@ def field_profile(docs: DataFrame) -> DataFrame:
         .otherwise("number")
     )
     return fields.groupBy("field", json_type.alias("json_type")).agg(F.count(F.lit(1)).alias("objects"))
+
+
+def latest_documents_with_genres(scanned: DataFrame) -> DataFrame:
+    """The current document per TMDB id with its overview and genre names."""
+    order = [F.col("landed_at"), F.col("file_name"), -F.col("element")]
+    return best_per_key(scanned, ["id"], order, ["overview", "genre_names"])

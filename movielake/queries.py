@@ -12,7 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from movielake.config import Scope
-from movielake.plans import catalog, documents, lake, movies, network, people, reports, trending, validation
+from movielake.plans import (
+    catalog,
+    documents,
+    lake,
+    learning,
+    movies,
+    network,
+    people,
+    reports,
+    trending,
+    validation,
+)
 from movielake.schemas import (
     DUMP_COLUMNS,
     HISTORY_SCHEMA,
@@ -431,3 +442,21 @@ def separation_degrees(spark: SparkSession, root: str, source: str = "nm00000000
 def person_rank(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     return network.person_rank(inputs.raw("title_principals"), inputs.raw("title_basics"))
+
+
+# --- near duplicates and learned jobs ------------------------------------------------------------
+
+
+def similar_titles(spark: SparkSession, root: str) -> DataFrame:
+    return learning.similar_titles(Inputs(spark, root).raw("title_basics"))
+
+
+def rating_regression(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return learning.rating_regression(inputs.raw("title_basics"), inputs.raw("title_ratings"))
+
+
+def genre_from_overview(spark: SparkSession, root: str) -> DataFrame:
+    scanned = scan_documents(Inputs(spark, root).documents())
+    latest = documents.latest_documents_with_genres(scanned)
+    return learning.genre_from_overview(latest)
