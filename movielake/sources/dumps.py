@@ -23,7 +23,14 @@ def read_tsv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
     later).  With it the reader guesses types from the data, as a quick look
     at an unknown dump would, treating ``\\N`` as null.
     """
-    reader = spark.read.option("sep", "\t").option("header", True).option("quote", "").option("escape", "")
+    reader = (
+        spark.read.option("sep", "\t")
+        .option("header", True)
+        .option("quote", "")
+        .option("escape", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if infer_types:
         reader = reader.option("inferSchema", True).option("nullValue", "\\N")
     else:
