@@ -52,7 +52,7 @@ def read_document_folder(spark: SparkSession, path: str) -> DataFrame:
 
     ``landed_at`` is the file's modification time, the moment it landed.
     """
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    files = spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True).load(path)
     return files.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("body"),
