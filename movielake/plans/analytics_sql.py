@@ -316,3 +316,11 @@ LEFT JOIN tmdb m ON m.imdb_id = t.imdb_title_id""")
 TMDB_INCREMENTAL_INGEST_SQL = _with(DOCUMENT_CTES.strip(), """
 SELECT file_name, id, imdb_id, revenue, budget, overview, popularity, release_date, status, vote_average, vote_count
 FROM scanned WHERE id IS NOT NULL""")
+
+BOX_OFFICE_BY_YEAR_SQL = _with(f"{_BASE_DOCS},\n{LATEST_DOCS_CTE}", """
+SELECT e.start_year, count(*) AS movies, count(r.revenue) AS with_revenue,
+       CAST(sum(r.revenue) AS BIGINT) AS total_revenue, avg(r.revenue) AS mean_revenue
+FROM eligible e LEFT JOIN (
+  SELECT imdb_id, max(revenue) AS revenue FROM latest_docs WHERE revenue > 0 GROUP BY imdb_id) r
+  ON r.imdb_id = e.imdb_title_id
+GROUP BY e.start_year""")

@@ -171,11 +171,14 @@ def movies_principal_crew(principals_raw: DataFrame, titles: DataFrame) -> DataF
     """Credits of the movies in the title dimension, each distinct credit once.
 
     A semi join keeps credits whose movie is present, however many titles the
-    movie has; credits naming unknown people stay.
+    movie has; credits naming unknown people stay.  The semi join runs on the
+    raw rows (a title id is never a null token, so raw and typed ids agree),
+    so only the credits in scope are deduplicated.
     """
-    credits = typed(principals_raw, "title_principals")
-    kept = credits.join(movie_ids(titles), credits["tconst"] == F.col("imdb_title_id"), "left_semi")
-    return kept.select(
+    ids = movie_ids(titles)
+    in_scope = principals_raw.join(ids, principals_raw["tconst"] == ids["imdb_title_id"], "left_semi")
+    credits = typed(in_scope, "title_principals")
+    return credits.select(
         F.col("tconst").alias("imdb_title_id"),
         "ordering",
         F.col("nconst").alias("imdb_name_id"),
@@ -189,12 +192,13 @@ def movies_crew_names(names_raw: DataFrame, crew: DataFrame) -> DataFrame:
     """People named by the credits, once each, with years, professions and known-for titles.
 
     The person ids are deduplicated first (map-side), so a person credited on
-    a large share of all credits does not load one task with their rows.
+    a large share of all credits does not load one task with their rows; the
+    semi join then runs on the raw people rows before their deduplication.
     """
-    people = typed(names_raw, "name_basics")
     ids = crew.select(F.col("imdb_name_id")).distinct()
-    kept = people.join(ids, people["nconst"] == ids["imdb_name_id"], "left_semi")
-    return kept.select(
+    named = names_raw.join(ids, names_raw["nconst"] == ids["imdb_name_id"], "left_semi")
+    people = typed(named, "name_basics")
+    return people.select(
         F.col("nconst").alias("imdb_name_id"),
         F.col("primaryName").alias("primary_name"),
         F.col("birthYear").alias("birth_year"),

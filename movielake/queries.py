@@ -460,3 +460,8 @@ def genre_from_overview(spark: SparkSession, root: str) -> DataFrame:
     scanned = scan_documents(Inputs(spark, root).documents())
     latest = documents.latest_documents_with_genres(scanned)
     return learning.genre_from_overview(latest)
+
+
+def box_office_by_year(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return catalog.box_office_by_year(inputs.raw("title_basics"), _latest(inputs))
