@@ -65,3 +65,16 @@ def split_list(c: Column | str) -> Column:
     """Items of a comma-separated list, trimmed, empty items dropped."""
     items = F.transform(F.split(_col(c), ","), lambda x: F.trim(x))
     return F.filter(items, lambda x: x != F.lit(""))
+
+
+ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
+ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def ascii_upper(c: Column | str) -> Column:
+    """Upper-case ASCII letters only; other characters stay as they are."""
+    return F.translate(_col(c), ASCII_LOWER, ASCII_UPPER)
+
+
+def ascii_lower(c: Column | str) -> Column:
+    return F.translate(_col(c), ASCII_UPPER, ASCII_LOWER)

@@ -59,7 +59,8 @@ ORDER BY rank LIMIT 10""")
 
 REGION_LANGUAGE_COUNTS_SQL = _with(_BASE, """
 SELECT region, language, count(*) AS akas, count(DISTINCT titleId) AS movies FROM (
-  SELECT titleId, nullif(upper(trim(region)), '') AS region, nullif(lower(trim(language)), '') AS language
+  SELECT titleId, nullif(translate(trim(region), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '') AS region,
+         nullif(translate(trim(language), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS language
   FROM (SELECT DISTINCT titleId, ordering, region, language FROM t_title_akas) a
   WHERE EXISTS (SELECT 1 FROM eligible e WHERE e.imdb_title_id = a.titleId))
 GROUP BY region, language""")

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from movielake.config import Scope
 from movielake.plans import movies as M
-from movielake.schemas import LAKE_TABLE_ORDER
-from movielake.sinks.tables import read_table, write_table
-from movielake.sources.documents import DOCUMENT_FIELDS, document_elements, staging_rows, typed_elements
+from movielake.schemas import LAKE_TABLE_ORDER, QUARANTINE_SCHEMA
+from movielake.sinks.tables import read_parquet_table, read_table, table_path, write_parquet, write_table
+from movielake.sources.documents import DOCUMENT_FIELDS, document_elements, quarantine, staging_rows, typed_elements
 from movielake.sources.dumps import malformed_counts, raw_columns
 from movielake.sources.inputs import Inputs
 
@@ -79,6 +79,23 @@ def tmdb_staging(docs: DataFrame) -> tuple[DataFrame, Observation, Observation]:
     return staging_rows(typed.where(F.col("id").isNotNull())), files, fields
 
 
+QUARANTINE_TABLE = "tmdb_quarantine"
+
+
+def stage_documents(inputs: Inputs, output_root: str) -> tuple[int, Observation, Observation]:
+    """Write the TMDB staging table and, next to it, the quarantine of documents
+    and objects that could not be loaded whole.  Returns the staging row count."""
+    docs = inputs.documents()
+    staging, files_obs, fields_obs = tmdb_staging(docs)
+    count = write_counted(staging, output_root, "tmdb_movies")
+    write_parquet(quarantine(docs), table_path(output_root, QUARANTINE_TABLE))
+    return count, files_obs, fields_obs
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return read_parquet_table(spark, table_path(root, QUARANTINE_TABLE), QUARANTINE_SCHEMA)
+
+
 def table_counts(spark: SparkSession, root: str, names: list[str] = LAKE_TABLE_ORDER) -> DataFrame:
     """Rows per written table, repeated rows included, read from the tables."""
     counts = [(name, read_table(spark, root, name).count()) for name in names]
@@ -121,9 +138,8 @@ def build_lake(
         titles.unpersist()
     titles = read_table(spark, output_root, "movies_titles")
 
-    staging, files_obs, fields_obs = tmdb_staging(inputs.documents())
+    rows["tmdb_movies"], files_obs, fields_obs = stage_documents(inputs, output_root)
     observations["documents"], observations["document_fields"] = files_obs, fields_obs
-    rows["tmdb_movies"] = write_counted(staging, output_root, "tmdb_movies")
     tmdb = read_table(spark, output_root, "tmdb_movies")
 
     basics, observations["title_basics"] = observed_dump(inputs, "title_basics")

@@ -28,13 +28,13 @@ from movielake.schemas import (
     DUMP_COLUMNS,
     HISTORY_SCHEMA,
     LATEST_SCHEMA,
-    QUARANTINE_SCHEMA,
     RATINGS_TABLE_SCHEMA,
     REFRESH_SCHEMA,
 )
 from movielake.session import fresh_folder
 from movielake.sinks.tables import read_parquet_table, read_table, write_parquet, write_table
-from movielake.sources.documents import quarantine, scan_documents, staging_rows
+from movielake.sources.documents import scan_documents, staging_rows
+from movielake.sources.dumps import malformed_counts, raw_columns
 from movielake.sources.dumps import typed as typed_dump
 from movielake.sources.inputs import Inputs
 from movielake.streaming import feed, merge
@@ -217,7 +217,11 @@ def names_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return typed_dump(Inputs(spark, root).raw(table), table)
+    """The typed dump; malformed numbers per column are counted as the rows are read
+    and reported as the query's observed metrics under ``<table>_malformed``."""
+    raw = Inputs(spark, root).raw(table)
+    counted = raw_columns(raw, table).observe(f"{table}_malformed", *malformed_counts(raw, table))
+    return typed_dump(counted, table)
 
 
 def scan_title_basics(spark: SparkSession, root: str) -> DataFrame:
@@ -245,9 +249,10 @@ def scan_tmdb_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tmdb_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    folder = fresh_folder(spark, "quarantine")
-    write_parquet(quarantine(Inputs(spark, root).documents()), f"{folder}/tmdb_quarantine")
-    return read_parquet_table(spark, f"{folder}/tmdb_quarantine", QUARANTINE_SCHEMA)
+    """Stage the documents, writing the quarantine table next to tmdb_movies, and read it back."""
+    folder = fresh_folder(spark, "documents")
+    lake.stage_documents(Inputs(spark, root), folder)
+    return lake.read_quarantine(spark, folder)
 
 
 def source_validation_report(spark: SparkSession, root: str) -> DataFrame:

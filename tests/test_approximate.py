@@ -5,7 +5,6 @@ import unicodedata
 from collections import defaultdict
 from itertools import combinations
 
-import duckdb
 import regex
 
 from movielake import queries as Q
