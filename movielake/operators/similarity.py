@@ -5,7 +5,8 @@ its words); two sets land in a common bucket when all ``rows`` values of
 some band agree, which happens with probability ``1 - (1 - J^rows)^bands``
 for Jaccard similarity J.  Candidates from shared buckets are verified with
 the exact Jaccard similarity, so every reported pair meets the threshold;
-with the defaults a pair at J = 0.8 is found with probability above 0.999.
+with the defaults (12 bands of 4) a pair at J = 0.8 is found with
+probability 0.998, and pairs below J = 0.5 rarely become candidates.
 Work grows with the number of sets times ``bands``, plus the candidates.
 """
 
@@ -31,7 +32,7 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def similar_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
+def similar_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = 12, rows: int = 4) -> DataFrame:
     """Pairs ``(id_a < id_b)`` of ``(id, words)`` rows with Jaccard similarity at least ``threshold``."""
     signed = sets.select("id", "words", minhash_signature(F.col("words"), bands * rows).alias("sig"))
     buckets = signed.select("id", F.posexplode(band_buckets(F.col("sig"), bands, rows)).alias("band", "bucket"))
