@@ -26,7 +26,13 @@ from movielake.config import Scope
 from movielake.plans import movies as M
 from movielake.schemas import LAKE_TABLE_ORDER, QUARANTINE_SCHEMA
 from movielake.sinks.tables import read_parquet_table, read_table, table_path, write_parquet, write_table
-from movielake.sources.documents import DOCUMENT_FIELDS, document_elements, quarantine, staging_rows, typed_elements
+from movielake.sources.documents import (
+    DOCUMENT_FIELDS,
+    document_elements,
+    quarantine_rows,
+    staging_rows,
+    typed_elements,
+)
 from movielake.sources.dumps import malformed_counts, raw_columns
 from movielake.sources.inputs import Inputs
 
@@ -62,8 +68,8 @@ def _has_issue(field_name: str):
     return F.exists("issues", lambda issue: issue["field"] == F.lit(field_name))
 
 
-def tmdb_staging(docs: DataFrame) -> tuple[DataFrame, Observation, Observation]:
-    """Staging rows of the documents, counting broken documents and mistyped fields."""
+def typed_documents(docs: DataFrame) -> tuple[DataFrame, Observation, Observation]:
+    """Typed document elements, counting broken documents and mistyped fields as they are parsed."""
     files = Observation("documents_quality")
     elements = document_elements(docs).observe(
         files,
@@ -73,10 +79,10 @@ def tmdb_staging(docs: DataFrame) -> tuple[DataFrame, Observation, Observation]:
     fields = Observation("document_fields_quality")
     typed = typed_elements(elements).observe(
         fields,
-        F.sum(F.col("id").isNull().cast("long")).alias("objects_without_id"),
+        F.sum((F.col("id").isNull() & (F.col("element") > 0)).cast("long")).alias("objects_without_id"),
         *[F.sum(_has_issue(f).cast("long")).alias(f"mistyped_{f}") for f, _, _ in DOCUMENT_FIELDS],
     )
-    return staging_rows(typed.where(F.col("id").isNotNull())), files, fields
+    return typed, files, fields
 
 
 QUARANTINE_TABLE = "tmdb_quarantine"
@@ -84,11 +90,17 @@ QUARANTINE_TABLE = "tmdb_quarantine"
 
 def stage_documents(inputs: Inputs, output_root: str) -> tuple[int, Observation, Observation]:
     """Write the TMDB staging table and, next to it, the quarantine of documents
-    and objects that could not be loaded whole.  Returns the staging row count."""
-    docs = inputs.documents()
-    staging, files_obs, fields_obs = tmdb_staging(docs)
-    count = write_counted(staging, output_root, "tmdb_movies")
-    write_parquet(quarantine(docs), table_path(output_root, QUARANTINE_TABLE))
+    and objects that could not be loaded whole.  Returns the staging row count.
+
+    Documents are parsed once; the typed elements are kept for both writes.
+    """
+    typed, files_obs, fields_obs = typed_documents(inputs.documents())
+    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        count = write_counted(staging_rows(typed.where(F.col("id").isNotNull())), output_root, "tmdb_movies")
+        write_parquet(quarantine_rows(typed), table_path(output_root, QUARANTINE_TABLE))
+    finally:
+        typed.unpersist()
     return count, files_obs, fields_obs
 
 

@@ -111,17 +111,20 @@ def document_elements(docs: DataFrame) -> DataFrame:
 
 
 def typed_elements(elements: DataFrame) -> DataFrame:
-    """Typed fields of every parsed object plus the list of its problems.
+    """Typed fields of every object plus the list of its problems.
 
-    ``issues`` holds ``(reason, field)`` pairs: ``no_id`` when ``id`` is not a
-    JSON integer, and ``mistyped`` for each field whose JSON type is wrong.
+    ``issues`` holds ``(reason, field)`` pairs: ``unparsable`` for a body
+    that is not JSON (its one row has element 0 and no fields), ``no_id``
+    when ``id`` is not a JSON integer, and ``mistyped`` for each field whose
+    JSON type is wrong.  Both the staging rows and the quarantine come from
+    this one pass over the parsed documents.
     """
-    objects = elements.where("parsed")
     id_type = _type_of("_elem", "id")
-    types = objects.select(
+    types = elements.select(
         "file_name",
         "landed_at",
         "element",
+        "parsed",
         "_elem",
         id_type.alias("_t_id"),
         *[_type_of("_elem", f).alias(f"_t_{f}") for f, _, _ in DOCUMENT_FIELDS],
@@ -130,13 +133,20 @@ def typed_elements(elements: DataFrame) -> DataFrame:
         F.when(_is_kind(F.col(f"_t_{f}"), kind), F.expr(f"try_variant_get(_elem, '$.{f}', '{spark_type}')")).alias(f)
         for f, kind, spark_type in DOCUMENT_FIELDS
     ]
-    issues = [
-        F.when(F.col(f"_t_{f}").isNotNull() & (F.col(f"_t_{f}") != "VOID") & ~_is_kind(F.col(f"_t_{f}"), kind),
-               F.struct(F.lit("mistyped").alias("reason"), F.lit(f).alias("field")))
+    unparsable = F.when(
+        ~F.col("parsed"), F.struct(F.lit("unparsable").alias("reason"), F.lit(None).cast("string").alias("field"))
+    )
+    no_id = F.when(
+        F.col("parsed") & ~F.coalesce(F.col("_t_id").isin(*INTEGER_TYPES), F.lit(False)),
+        F.struct(F.lit("no_id").alias("reason"), F.lit(None).cast("string").alias("field")),
+    )
+    mistyped = [
+        F.when(
+            F.col(f"_t_{f}").isNotNull() & (F.col(f"_t_{f}") != "VOID") & ~_is_kind(F.col(f"_t_{f}"), kind),
+            F.struct(F.lit("mistyped").alias("reason"), F.lit(f).alias("field")),
+        )
         for f, kind, _ in DOCUMENT_FIELDS
     ]
-    no_id = F.when(~F.coalesce(F.col("_t_id").isin(*INTEGER_TYPES), F.lit(False)),
-                   F.struct(F.lit("no_id").alias("reason"), F.lit(None).cast("string").alias("field")))
     genre_names = F.filter(
         F.transform(
             F.expr("try_variant_get(_elem, '$.genres', 'array<variant>')"),
@@ -151,7 +161,7 @@ def typed_elements(elements: DataFrame) -> DataFrame:
         F.when(F.col("_t_id").isin(*INTEGER_TYPES), F.expr("try_variant_get(_elem, '$.id', 'bigint')")).alias("id"),
         *values,
         genre_names.alias("genre_names"),
-        F.filter(F.array(no_id, *issues), lambda x: x.isNotNull()).alias("issues"),
+        F.filter(F.array(unparsable, no_id, *mistyped), lambda x: x.isNotNull()).alias("issues"),
     )
 
 
@@ -181,6 +191,12 @@ def scan_documents(docs: DataFrame) -> DataFrame:
     return typed.where(F.col("id").isNotNull()).select(*SCAN_COLUMNS)
 
 
+def quarantine_rows(typed: DataFrame) -> DataFrame:
+    """``file_name, element, reason, field`` for every problem of typed elements."""
+    flagged = typed.select("file_name", "element", F.explode("issues").alias("issue"))
+    return flagged.select("file_name", "element", "issue.reason", "issue.field")
+
+
 def quarantine(docs: DataFrame) -> DataFrame:
     """Files and objects that could not be loaded whole, with the reason.
 
@@ -188,13 +204,7 @@ def quarantine(docs: DataFrame) -> DataFrame:
     ``(file, element, no_id, null)`` for an object without an integer id;
     ``(file, element, mistyped, field)`` for each field of the wrong JSON type.
     """
-    elements = document_elements(docs)
-    broken = elements.where(~F.col("parsed")).select(
-        "file_name", "element", F.lit("unparsable").alias("reason"), F.lit(None).cast("string").alias("field")
-    )
-    flagged = typed_elements(elements).select("file_name", "element", F.explode("issues").alias("issue"))
-    objects = flagged.select("file_name", "element", "issue.reason", "issue.field")
-    return broken.unionByName(objects)
+    return quarantine_rows(typed_elements(document_elements(docs)))
 
 
 def staging_rows(scanned: DataFrame) -> DataFrame:

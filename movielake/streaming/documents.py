@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from movielake.sources.documents import quarantine, scan_documents, staging_rows
+from movielake.sources.documents import document_elements, quarantine_rows, staging_rows, typed_elements
 from movielake.streaming.changelog import run_available
 
 
@@ -37,11 +37,12 @@ def read_document_stream(spark: SparkSession, landing: str, named_by_folder: boo
 
 def ingest_writer(staging_path: str, quarantine_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        docs = batch.persist()
+        typed = typed_elements(document_elements(batch)).persist()
         try:
             tag = F.lit(batch_id).cast("long")
-            rows = scan_documents(docs).select("file_name", *staging_rows(scan_documents(docs)).columns)
-            for df, path in ((rows, staging_path), (quarantine(docs), quarantine_path)):
+            loaded = typed.where(F.col("id").isNotNull())
+            rows = loaded.select("file_name", *staging_rows(loaded).columns)
+            for df, path in ((rows, staging_path), (quarantine_rows(typed), quarantine_path)):
                 (
                     df.withColumn("batch_id", tag)
                     .write.mode("overwrite")
@@ -50,7 +51,7 @@ def ingest_writer(staging_path: str, quarantine_path: str):
                     .parquet(path)
                 )
         finally:
-            docs.unpersist()
+            typed.unpersist()
 
     return write
 
