@@ -26,9 +26,7 @@ from movielake.plans import (
 )
 from movielake.schemas import (
     DUMP_COLUMNS,
-    HISTORY_SCHEMA,
     LATEST_SCHEMA,
-    RATINGS_TABLE_SCHEMA,
     REFRESH_SCHEMA,
 )
 from movielake.session import fresh_folder
@@ -37,7 +35,7 @@ from movielake.sources.documents import scan_documents, staging_rows
 from movielake.sources.dumps import malformed_counts, raw_columns
 from movielake.sources.dumps import typed as typed_dump
 from movielake.sources.inputs import Inputs
-from movielake.streaming import feed, merge
+from movielake.streaming import feed, keep, merge
 
 DEFAULT = Scope()
 UNSCOPED = Scope.unscoped()
@@ -396,29 +394,28 @@ def orphan_credits(spark: SparkSession, root: str) -> DataFrame:
 # --- rating feed (batch views of the feed table) -------------------------------------------
 
 
-def _feed_state(inputs: Inputs) -> DataFrame:
-    return merge.feed_state_batch(inputs.feed())
+def _ratings_table(spark: SparkSession, inputs: Inputs) -> keep.RatingsTable:
+    """Load the dump ratings, then merge every feed reading, into a fresh ratings table."""
+    table = keep.RatingsTable(spark, f"{fresh_folder(spark, 'ratings')}/ratings")
+    table.load_dump(inputs.raw("title_ratings"))
+    table.merge_readings(inputs.feed())
+    return table
 
 
 def ratings_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every reading of the feed into the dump ratings; written keyed by title."""
-    inputs = Inputs(spark, root)
-    table = merge.merge_ratings(merge.dump_base(inputs.raw("title_ratings")), _feed_state(inputs))
-    folder = fresh_folder(spark, "ratings")
-    write_parquet(table, f"{folder}/ratings", sort_by=["tconst"])
-    return read_parquet_table(spark, f"{folder}/ratings", RATINGS_TABLE_SCHEMA)
+    """Upsert the feed into the dump ratings, in a table keyed by title."""
+    return _ratings_table(spark, Inputs(spark, root)).current()
 
 
 def rating_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    history = merge.rating_history(Inputs(spark, root).feed())
-    folder = fresh_folder(spark, "history")
-    write_parquet(history, f"{folder}/rating_history", sort_by=["tconst", "valid_from"])
-    return read_parquet_table(spark, f"{folder}/rating_history", HISTORY_SCHEMA)
+    store = keep.HistoryStore(spark, fresh_folder(spark, "history"))
+    store.merge_readings(Inputs(spark, root).feed())
+    return store.current()
 
 
 def movies_ratings_refresh(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
     inputs = Inputs(spark, root)
-    table = merge.merge_ratings(merge.dump_base(inputs.raw("title_ratings")), _feed_state(inputs))
+    table = _ratings_table(spark, inputs).current()
     fact = merge.refreshed_ratings_fact(_titles(inputs, scope), table, _tmdb(inputs))
     folder = fresh_folder(spark, "refresh")
     write_parquet(fact, f"{folder}/movies_ratings", ["region", "start_year"], replace_partitions_only=True)

@@ -87,3 +87,30 @@ def test_windowed_jobs_leave_late_readings_out(spark):
     assert len(tt2) == 1 and tt2[0].readings == 2 and tt2[0].end_votes == 90 and tt2[0].gain is None
     tt1 = sorted(days.where(F.col("tconst") == "tt1").collect(), key=lambda r: r.day)
     assert [(r.readings, r.end_votes, r.gain) for r in tt1] == [(3, 30, None), (1, 40, 10)]
+
+
+def test_merging_in_pieces_equals_one_merge(spark, sf01):
+    from movielake.session import fresh_folder as folder
+    from movielake.sources.inputs import Inputs
+    from movielake.streaming.keep import HistoryStore, RatingsTable
+
+    inputs = Inputs(spark, sf01)
+    feed = inputs.feed()
+    whole = RatingsTable(spark, f"{folder(spark, 'test-whole')}/t")
+    whole.load_dump(inputs.raw("title_ratings"))
+    whole.merge_readings(feed)
+    pieces = RatingsTable(spark, f"{folder(spark, 'test-pieces')}/t")
+    # Later readings first, then earlier ones, then a repeat: order and repeats must not matter.
+    pieces.merge_readings(feed.where(F.col("update_id") % 3 == 2))
+    pieces.load_dump(inputs.raw("title_ratings"))
+    pieces.merge_readings(feed.where(F.col("update_id") % 3 == 0))
+    pieces.merge_readings(feed.where(F.col("update_id") % 3 == 1))
+    pieces.merge_readings(feed.where(F.col("update_id") % 3 == 0))
+    a, b = whole.current(), pieces.current()
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+    history = HistoryStore(spark, folder(spark, "test-history"))
+    history.merge_readings(feed.where(F.col("update_id") % 2 == 1))
+    history.merge_readings(feed.where(F.col("update_id") % 2 == 0))
+    history.merge_readings(feed.where(F.col("update_id") % 2 == 0))
+    assert_same_rows(history.current(), sf01, A.RATING_HISTORY_SCD2_SQL)
