@@ -59,54 +59,66 @@ def _written(spark: SparkSession, df: DataFrame, purpose: str, name: str) -> Dat
 
 
 def eligible_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Feature films not flagged adult, with typed basics attributes."""
     return movies.eligible_movies(Inputs(spark, root).raw("title_basics"))
 
 
 def movies_titles(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
+    """The title dimension for a scope (default 2021, US, English)."""
     return _titles(Inputs(spark, root), scope)
 
 
 def titles_unscoped(spark: SparkSession, root: str) -> DataFrame:
+    """The title dimension for every year and region."""
     return movies_titles(spark, root, UNSCOPED)
 
 
 def titles_by_region(spark: SparkSession, root: str, region: str = "US") -> DataFrame:
+    """The title dimension for one region across all years."""
     return movies_titles(spark, root, Scope(year=None, region=region))
 
 
 def titles_by_year(spark: SparkSession, root: str, year: int = 2021) -> DataFrame:
+    """The title dimension for one year across all regions."""
     return movies_titles(spark, root, Scope(year=year, region=None))
 
 
 def tmdb_movies(spark: SparkSession, root: str) -> DataFrame:
+    """The TMDB staging rows: ten typed fields per loadable movie object."""
     return _tmdb(Inputs(spark, root))
 
 
 def movies_titles_details(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
+    """The details dimension for a scope: every alternate title with basics and TMDB fields."""
     inputs = Inputs(spark, root)
     return movies.movies_titles_details(inputs.raw("title_basics"), inputs.raw("title_akas"), _tmdb(inputs), scope)
 
 
 def details_unscoped(spark: SparkSession, root: str) -> DataFrame:
+    """The details dimension for every year and region."""
     return movies_titles_details(spark, root, UNSCOPED)
 
 
 def movies_ratings(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
+    """The ratings fact for a scope: title rows with IMDb and TMDB votes and ratings."""
     inputs = Inputs(spark, root)
     return movies.movies_ratings(_titles(inputs, scope), inputs.raw("title_ratings"), _tmdb(inputs))
 
 
 def movies_finances(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
+    """The finances fact for a scope: title rows with TMDB revenue and budget."""
     inputs = Inputs(spark, root)
     return movies.movies_finances(_titles(inputs, scope), _tmdb(inputs))
 
 
 def movies_principal_crew(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
+    """Credits of the movies in the scope's title dimension."""
     inputs = Inputs(spark, root)
     return movies.movies_principal_crew(inputs.raw("title_principals"), _titles(inputs, scope))
 
 
 def movies_crew_names(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
+    """People named by the scope's credits."""
     inputs = Inputs(spark, root)
     crew = movies.movies_principal_crew(inputs.raw("title_principals"), _titles(inputs, scope))
     return movies.movies_crew_names(inputs.raw("name_basics"), crew)
@@ -127,40 +139,49 @@ def _fact(spark: SparkSession, root: str, name: str, scope: Scope) -> DataFrame:
 
 
 def top_voted(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
+    """Ten most-voted movie groups of a scope, read from the written ratings fact."""
     return reports.top_voted(_fact(spark, root, "movies_ratings", scope))
 
 
 def top_grossing(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
+    """Ten highest-revenue movie groups of a scope, read from the written finances fact."""
     return reports.top_grossing(_fact(spark, root, "movies_finances", scope))
 
 
 def top_voted_unknown_language(spark: SparkSession, root: str) -> DataFrame:
+    """Most-voted report counting titles of unknown language as well."""
     return top_voted(spark, root, DEFAULT.with_(keep_unknown_language=True))
 
 
 def scoped_top_voted(spark: SparkSession, root: str, year: int = 2021, region: str = "US") -> DataFrame:
+    """Most-voted report for one year and region, read from an unscoped lake by partition."""
     ratings = _fact(spark, root, "movies_ratings", UNSCOPED)
     return reports.top_voted(ratings, scope=Scope(year=year, region=region))
 
 
 def scoped_top_grossing(spark: SparkSession, root: str, year: int = 2021, region: str = "US") -> DataFrame:
+    """Highest-revenue report for one year and region, read from an unscoped lake by partition."""
     finances = _fact(spark, root, "movies_finances", UNSCOPED)
     return reports.top_grossing(finances, scope=Scope(year=year, region=region))
 
 
 def ratings_by_movie(spark: SparkSession, root: str) -> DataFrame:
+    """Every rating group with its sorted titles, across the unscoped lake."""
     return reports.ratings_by_movie(movies_ratings(spark, root, UNSCOPED))
 
 
 def finances_by_movie(spark: SparkSession, root: str) -> DataFrame:
+    """Every revenue and budget group with its sorted titles, across the unscoped lake."""
     return reports.finances_by_movie(movies_finances(spark, root, UNSCOPED))
 
 
 def top_voted_by_region_year(spark: SparkSession, root: str) -> DataFrame:
+    """Ten most-voted groups of every region and year, ranked."""
     return reports.top_voted_by_region_year(_fact(spark, root, "movies_ratings", UNSCOPED))
 
 
 def top_grossing_by_region_year(spark: SparkSession, root: str) -> DataFrame:
+    """Ten highest-revenue groups of every region and year, ranked."""
     return reports.top_grossing_by_region_year(_fact(spark, root, "movies_finances", UNSCOPED))
 
 
@@ -168,16 +189,19 @@ def top_grossing_by_region_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_lake(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
+    """Build and write the seven lake tables for a scope; rows per written table."""
     return lake.build_lake(Inputs(spark, root), fresh_folder(spark, "lake"), scope).table_rows
 
 
 def quality_non_empty(spark: SparkSession, root: str) -> DataFrame:
+    """Build the lake and report, per table, whether it has rows."""
     out = fresh_folder(spark, "lake")
     lake.build_lake(Inputs(spark, root), out, DEFAULT)
     return lake.non_empty_report(spark, out)
 
 
 def sql_over_views(spark: SparkSession, root: str) -> DataFrame:
+    """Build the lake, expose its tables to SQL and answer the most-voted report in SQL."""
     out = fresh_folder(spark, "lake")
     lake.build_lake(Inputs(spark, root), out, DEFAULT)
     lake.register_views(spark, out)
@@ -197,10 +221,12 @@ def year_partition_reload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partitioned_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the unscoped title table by region and year and read it back."""
     return _written(spark, _titles(Inputs(spark, root), UNSCOPED), "titles", "movies_titles")
 
 
 def crew_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the credits table one folder per movie and read it back."""
     crew = movies_principal_crew(spark, root)
     folder = fresh_folder(spark, "crew")
     write_table(crew, folder, "movies_principal_crew", partition_by=["imdb_title_id"])
@@ -208,6 +234,7 @@ def crew_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def names_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the people table by birth year (nulls kept) and read it back."""
     return _written(spark, movies_crew_names(spark, root), "names", "movies_crew_names")
 
 
@@ -223,26 +250,32 @@ def _scan(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def scan_title_basics(spark: SparkSession, root: str) -> DataFrame:
+    """The title basics dump, typed and deduplicated."""
     return _scan(spark, root, "title_basics")
 
 
 def scan_title_akas(spark: SparkSession, root: str) -> DataFrame:
+    """The alternate titles dump, typed and deduplicated."""
     return _scan(spark, root, "title_akas")
 
 
 def scan_title_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The ratings dump, typed and deduplicated."""
     return _scan(spark, root, "title_ratings")
 
 
 def scan_title_principals(spark: SparkSession, root: str) -> DataFrame:
+    """The principal credits dump, typed and deduplicated."""
     return _scan(spark, root, "title_principals")
 
 
 def scan_name_basics(spark: SparkSession, root: str) -> DataFrame:
+    """The people dump, typed and deduplicated."""
     return _scan(spark, root, "name_basics")
 
 
 def scan_tmdb_json(spark: SparkSession, root: str) -> DataFrame:
+    """Every loadable movie object of the documents, with its file and position."""
     return scan_documents(Inputs(spark, root).documents())
 
 
@@ -254,16 +287,19 @@ def tmdb_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, malformed and repeated values per dump and column."""
     inputs = Inputs(spark, root)
     return validation.validation_reports({t: inputs.raw(t) for t in DUMP_COLUMNS})
 
 
 def source_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Keys held by several different rows of a dump."""
     inputs = Inputs(spark, root)
     return validation.key_conflicts_all({t: inputs.raw(t) for t in DUMP_COLUMNS})
 
 
 def json_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level document fields by JSON type, counted over objects."""
     return documents.field_profile(Inputs(spark, root).documents())
 
 
@@ -282,10 +318,12 @@ def tmdb_latest_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tmdb_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Titles that several TMDB ids point at."""
     return documents.duplicate_titles(scan_documents(Inputs(spark, root).documents()))
 
 
 def unmatched_tmdb_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Movie objects whose IMDb id is missing or names no known title."""
     inputs = Inputs(spark, root)
     return documents.unmatched_documents(scan_documents(inputs.documents()), inputs.raw("title_basics"))
 
@@ -294,54 +332,65 @@ def unmatched_tmdb_docs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def genre_year_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Movies, rated movies, mean rating and votes per genre and year."""
     inputs = Inputs(spark, root)
     return catalog.genre_year_summary(inputs.raw("title_basics"), inputs.raw("title_ratings"))
 
 
 def ratings_coverage_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Share of eligible movies with a rating, per release year."""
     inputs = Inputs(spark, root)
     return catalog.ratings_coverage_by_year(inputs.raw("title_basics"), inputs.raw("title_ratings"))
 
 
 def vote_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate vote-count percentiles per title type."""
     inputs = Inputs(spark, root)
     return catalog.vote_count_quantiles(inputs.raw("title_basics"), inputs.raw("title_ratings"))
 
 
 def runtime_quantiles_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th-percentile runtime per genre."""
     return catalog.runtime_quantiles_by_genre(Inputs(spark, root).raw("title_basics"))
 
 
 def top_rated_min_votes(spark: SparkSession, root: str, min_votes: int = 1000) -> DataFrame:
+    """Ten best-rated movies of the scope among those with enough votes."""
     inputs = Inputs(spark, root)
     return catalog.top_rated_min_votes(_titles(inputs, DEFAULT), inputs.raw("title_ratings"), min_votes)
 
 
 def region_language_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Alternate titles and movies per normalized region and language."""
     inputs = Inputs(spark, root)
     return catalog.region_language_counts(inputs.raw("title_basics"), inputs.raw("title_akas"))
 
 
 def title_name_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Movies whose primary titles match after Unicode and spacing normalization."""
     return catalog.title_name_groups(Inputs(spark, root).raw("title_basics"))
 
 
 def known_for_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's known-for list resolved to eligible movies."""
     inputs = Inputs(spark, root)
     return catalog.known_for_movies(inputs.raw("name_basics"), inputs.raw("title_basics"))
 
 
 def release_year_check(spark: SparkSession, root: str) -> DataFrame:
+    """Movies whose TMDB release year differs from their start year."""
     inputs = Inputs(spark, root)
     return catalog.release_year_check(inputs.raw("title_basics"), _tmdb(inputs))
 
 
 def return_on_budget(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue over budget per eligible movie and current TMDB document."""
     inputs = Inputs(spark, root)
     return catalog.return_on_budget(inputs.raw("title_basics"), _latest(inputs))
 
 
 def rating_source_gap(spark: SparkSession, root: str) -> DataFrame:
+    """IMDb rating against the mean TMDB vote average per movie."""
     inputs = Inputs(spark, root)
     return catalog.rating_source_gap(inputs.raw("title_basics"), inputs.raw("title_ratings"), _latest(inputs))
 
@@ -350,43 +399,52 @@ def rating_source_gap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def most_credited_people(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred people with the most distinct credited titles."""
     inputs = Inputs(spark, root)
     return people.most_credited_people(inputs.raw("title_principals"), inputs.raw("name_basics"))
 
 
 def person_filmography(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible movies and year span per person and credit category."""
     inputs = Inputs(spark, root)
     return people.person_filmography(inputs.raw("title_principals"), inputs.raw("title_basics"))
 
 
 def distinct_people_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct people credited on eligible movies per year (sketched, exact when small)."""
     inputs = Inputs(spark, root)
     return people.distinct_people_by_year(inputs.raw("title_principals"), inputs.raw("title_basics"))
 
 
 def heavy_hitter_people(spark: SparkSession, root: str) -> DataFrame:
+    """People holding at least one percent of all credits."""
     return people.heavy_hitter_people(Inputs(spark, root).raw("title_principals"))
 
 
 def profession_counts(spark: SparkSession, root: str) -> DataFrame:
+    """People per listed profession."""
     return people.profession_counts(Inputs(spark, root).raw("name_basics"))
 
 
 def credits_by_category_year(spark: SparkSession, root: str) -> DataFrame:
+    """Credits, movies and people per credit category and year."""
     inputs = Inputs(spark, root)
     return people.credits_by_category_year(inputs.raw("title_principals"), inputs.raw("title_basics"))
 
 
 def cast_size_by_movie(spark: SparkSession, root: str) -> DataFrame:
+    """Credits, people, cast members and directors per eligible movie."""
     inputs = Inputs(spark, root)
     return people.cast_size_by_movie(inputs.raw("title_principals"), inputs.raw("title_basics"))
 
 
 def character_names(spark: SparkSession, root: str) -> DataFrame:
+    """One row per character of each credit's role list."""
     return people.character_names(Inputs(spark, root).raw("title_principals"))
 
 
 def orphan_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Credits naming a person missing from the people dump."""
     inputs = Inputs(spark, root)
     return people.orphan_credits(inputs.raw("title_principals"), inputs.raw("name_basics"))
 
@@ -423,6 +481,7 @@ def movies_ratings_refresh(spark: SparkSession, root: str, scope: Scope = DEFAUL
 
 
 def trending_titles_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the ten titles that gained the most votes."""
     inputs = Inputs(spark, root)
     days = feed.daily_per_title(inputs.feed().where(~feed.is_late()).distinct())
     return trending.trending_titles(feed.gain_by_day(days), inputs.raw("title_basics"))
@@ -432,16 +491,19 @@ def trending_titles_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def co_credit_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of the co-credit network."""
     inputs = Inputs(spark, root)
     return network.co_credit_components(inputs.raw("title_principals"), inputs.raw("title_basics"))
 
 
 def separation_degrees(spark: SparkSession, root: str, source: str = "nm0000000001") -> DataFrame:
+    """Degrees of separation from one person through shared movies."""
     inputs = Inputs(spark, root)
     return network.separation_degrees(inputs.raw("title_principals"), inputs.raw("title_basics"), source)
 
 
 def person_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Stationary importance of people in the co-credit network."""
     inputs = Inputs(spark, root)
     return network.person_rank(inputs.raw("title_principals"), inputs.raw("title_basics"))
 
@@ -450,20 +512,24 @@ def person_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def similar_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of movies whose primary-title word sets nearly match."""
     return learning.similar_titles(Inputs(spark, root).raw("title_basics"))
 
 
 def rating_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted rating of rated movies from genres, runtime and year."""
     inputs = Inputs(spark, root)
     return learning.rating_regression(inputs.raw("title_basics"), inputs.raw("title_ratings"))
 
 
 def genre_from_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Genre tags of TMDB movies from their overview text."""
     scanned = scan_documents(Inputs(spark, root).documents())
     latest = documents.latest_documents_with_genres(scanned)
     return learning.genre_from_overview(latest)
 
 
 def box_office_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per release year, each movie counted once."""
     inputs = Inputs(spark, root)
     return catalog.box_office_by_year(inputs.raw("title_basics"), _latest(inputs))

@@ -15,8 +15,9 @@ class Inputs:
     By default every input is a landed table under ``root``:
     ``<root>/<dump>.parquet``, ``<root>/tmdb_docs.parquet`` and
     ``<root>/rating_updates.parquet``.  ``layout="tsv"`` reads the dumps as
-    gzipped text instead, and ``documents_folder`` reads the documents
-    straight from a folder of JSON files.
+    gzipped text instead, ``dump_paths`` points single dumps elsewhere (a
+    folder or glob of shards reads in parallel), and ``documents_folder``
+    reads the documents straight from a folder of JSON files.
     """
 
     def __init__(
@@ -26,10 +27,11 @@ class Inputs:
         layout: str = "landed",
         documents_folder: str | None = None,
         feed_path: str | None = None,
+        dump_paths: dict[str, str] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.dumps = Dumps(spark, self.root, layout)
+        self.dumps = Dumps(spark, self.root, layout, dump_paths)
         self.documents_folder = documents_folder
         self.feed_path = feed_path or f"{self.root}/rating_updates.parquet"
 
