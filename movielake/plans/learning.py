@@ -116,7 +116,7 @@ def genre_from_overview(latest: DataFrame, tags_per_document: int = 2) -> DataFr
     sparse = known.join(weights, "word").groupBy("id", "genre").agg(F.sum("weight").alias("evidence"))
     scored = (
         sparse.join(base, "id")
-        .join(F.broadcast(genre_terms), "genre")
+        .join(genre_terms, "genre")
         .select(
             "id",
             "genre",

@@ -79,7 +79,7 @@ def distinct_people_by_year(
     pairs = movie_credits(principals_raw, basics_raw).select("start_year", "nconst")
     estimate = pairs.groupBy("start_year").agg(F.approx_count_distinct("nconst", rsd).alias("people"))
     small = estimate.where(F.col("people") < exact_below).select("start_year")
-    small_pairs = pairs.join(F.broadcast(small), pairs["start_year"].eqNullSafe(small["start_year"]), "left_semi")
+    small_pairs = pairs.join(small, pairs["start_year"].eqNullSafe(small["start_year"]), "left_semi")
     exact = exact_distinct_counts(small_pairs, "start_year", "nconst", "people")
     large = estimate.where(F.col("people") >= exact_below)
     return exact.unionByName(large)
