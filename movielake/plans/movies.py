@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from movielake.config import Scope
 from movielake.functions.dump import NULL_TOKENS
+from movielake.operators.joins import left_join_split
 from movielake.sources.dumps import typed
 
 # Basics columns under their lake names.
@@ -110,7 +111,7 @@ def movies_titles_details(
     joined = movies.join(akas, akas["titleId"] == movies["imdb_title_id"], "inner").where(
         scope.place_predicate(F.col("region"), F.col("start_year"))
     )
-    joined = joined.join(docs, docs["imdb_id"] == joined["imdb_title_id"], "left")
+    joined = left_join_split(joined, docs, "imdb_title_id", "imdb_id")
     return joined.select(
         "imdb_title_id",
         "title",
@@ -142,7 +143,7 @@ def movies_ratings(titles: DataFrame, ratings_raw: DataFrame, tmdb: DataFrame) -
     ratings = dump_ratings(ratings_raw)
     docs = tmdb.select("imdb_id", "vote_count", "vote_average")
     out = titles.join(ratings, ratings["tconst"] == titles["imdb_title_id"], "left")
-    out = out.join(docs, docs["imdb_id"] == out["imdb_title_id"], "left")
+    out = left_join_split(out, docs, "imdb_title_id", "imdb_id")
     return out.select(
         "imdb_title_id",
         "title",
@@ -159,7 +160,7 @@ def movies_ratings(titles: DataFrame, ratings_raw: DataFrame, tmdb: DataFrame) -
 def movies_finances(titles: DataFrame, tmdb: DataFrame) -> DataFrame:
     """Finances fact: each title row with revenue and budget of every matching document."""
     docs = tmdb.select("imdb_id", "revenue", "budget")
-    out = titles.join(docs, docs["imdb_id"] == titles["imdb_title_id"], "left")
+    out = left_join_split(titles, docs, "imdb_title_id", "imdb_id")
     return out.select("imdb_title_id", "title", "language", "region", "start_year", "revenue", "budget")
 
 
