@@ -136,3 +136,21 @@ def test_genre_tags_reach_f1(spark, sf01):
             p, t = set(r.predicted), truth[r.id]
             tp, fp, fn = tp + len(p & t), fp + len(p - t), fn + len(t - p)
     assert sum(r.holdout for r in rows) >= 200 and 2 * tp / (2 * tp + fp + fn) >= 0.6
+
+
+def test_similar_pairs_on_copies_and_near_copies(spark):
+    from movielake.operators.similarity import similar_pairs
+
+    # Invented word sets: three copies of one set, a near copy, and an unrelated set.
+    rows = [
+        ("t1", ["a", "b", "c", "d", "e"]),
+        ("t2", ["e", "d", "c", "b", "a"]),
+        ("t3", ["a", "b", "c", "d", "e"]),
+        ("t4", ["a", "b", "c", "d", "e", "f"]),
+        ("t5", ["x", "y", "z"]),
+    ]
+    got = {(r.id_a, r.id_b): r.jaccard for r in similar_pairs(spark.createDataFrame(rows, "id string, words array<string>")).collect()}
+    assert got == {
+        ("t1", "t2"): 1.0, ("t1", "t3"): 1.0, ("t2", "t3"): 1.0,
+        ("t1", "t4"): 5 / 6, ("t2", "t4"): 5 / 6, ("t3", "t4"): 5 / 6,
+    }
