@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from movielake.functions.dump import split_list
+from movielake.functions.dump import split_list, typed_column
 from movielake.plans.movies import eligible_movies
-from movielake.sources.dumps import typed
+from movielake.schemas import DUMP_COLUMNS
+from movielake.sources.dumps import raw_columns, typed
 
 CAST_CATEGORIES = ["actor", "actress", "self"]
 
@@ -24,9 +25,20 @@ def credits(principals_raw: DataFrame) -> DataFrame:
 
 
 def movie_credits(principals_raw: DataFrame, basics_raw: DataFrame) -> DataFrame:
-    """Distinct credits on eligible movies, with the movie's start year."""
+    """Distinct credits on eligible movies, with the movie's start year.
+
+    Raw credits are joined to the eligible movies first (a title id is never
+    a null token, so raw and typed ids agree) and only the credits that remain
+    are deduplicated; the start year depends on the movie alone, so the
+    distinct rows are the same as deduplicating all credits first.
+    """
     movies = eligible_movies(basics_raw, ["imdb_title_id", "start_year"])
-    return credits(principals_raw).join(movies, F.col("tconst") == F.col("imdb_title_id"), "inner")
+    raw = raw_columns(principals_raw, "title_principals")
+    on_movies = raw.join(movies, raw["tconst"] == movies["imdb_title_id"], "inner")
+    names = [c for c, _ in DUMP_COLUMNS["title_principals"]]
+    kinds = dict(DUMP_COLUMNS["title_principals"])
+    rows = on_movies.select(*names, "imdb_title_id", "start_year").distinct()
+    return rows.select(*[typed_column(c, kinds[c]) for c in names], "imdb_title_id", "start_year")
 
 
 def most_credited_people(principals_raw: DataFrame, names_raw: DataFrame, n: int = 100) -> DataFrame:
@@ -123,7 +135,8 @@ def credits_by_category_year(principals_raw: DataFrame, basics_raw: DataFrame) -
 def cast_size_by_movie(principals_raw: DataFrame, basics_raw: DataFrame) -> DataFrame:
     """Per eligible movie: credits, distinct people, cast members and directors (zeros when none)."""
     movies = eligible_movies(basics_raw, ["imdb_title_id"])
-    rows = credits(principals_raw).join(movies, F.col("tconst") == F.col("imdb_title_id"), "left_semi")
+    on_movies = principals_raw.join(movies, principals_raw["tconst"] == movies["imdb_title_id"], "left_semi")
+    rows = credits(on_movies)
     per_person = rows.groupBy("tconst", "nconst").agg(
         F.count(F.lit(1)).alias("c"),
         F.max(F.col("category").isin(*CAST_CATEGORIES).cast("int")).alias("is_cast"),
