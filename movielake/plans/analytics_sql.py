@@ -145,7 +145,7 @@ SCAN_NAME_BASICS_SQL = _scan_sql("name_basics")
 
 SCAN_TMDB_JSON_SQL = _with(DOCUMENT_CTES.strip(), """
 SELECT file_name, element, landed_at, id, imdb_id, title, revenue, budget, overview, popularity, release_date,
-       status, vote_average, vote_count, runtime, coalesce(genre_names, []::VARCHAR[]) AS genre_names
+       status, vote_average, vote_count, runtime, genre_names
 FROM scanned WHERE id IS NOT NULL""")
 
 _TYPE_CHECKS = {

@@ -63,7 +63,8 @@ doc_objects AS (
 ),
 scanned AS (
   SELECT file_name, element, landed_at, {', '.join(_json_field(*f) for f in _DOC_FIELDS)},
-         list_filter(json_extract_string(o, '$.genres[*].name'), lambda x: x IS NOT NULL) AS genre_names
+         CASE WHEN json_type(o, '$.genres') = 'ARRAY'
+              THEN list_filter(json_extract_string(o, '$.genres[*].name'), lambda x: x IS NOT NULL) END AS genre_names
   FROM doc_objects
 ),
 tmdb AS (

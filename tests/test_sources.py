@@ -58,7 +58,7 @@ def test_document_folder(spark, tmp_path):
     assert set(scanned) == {1, 2, 3}
     assert scanned[1].revenue == 3000000000 and scanned[1].genre_names == ["Drama"] and scanned[1].element == 1
     assert scanned[2].budget is None and scanned[2].element == 1 and scanned[3].element == 2
-    assert scanned[3].revenue is None
+    assert scanned[3].revenue is None and scanned[2].genre_names is None
     issues = {(r.file_name.rsplit("/", 1)[-1], r.element, r.reason, r.field) for r in quarantine(docs).collect()}
     assert issues == {
         ("2.json", 1, "mistyped", "budget"),
