@@ -161,8 +161,10 @@ def character_names(principals_raw: DataFrame) -> DataFrame:
     rows = credits(principals_raw).select(
         "tconst", "ordering", "nconst", F.expr("try_parse_json(characters)").alias("_v")
     )
+    # An array whose elements are all strings; a null element disqualifies it.
     is_strings = F.expr("schema_of_variant(_v)") == F.lit("ARRAY<STRING>")
-    names = F.when(is_strings, F.expr("try_variant_get(_v, '$', 'array<string>')"))
+    values = F.expr("try_variant_get(_v, '$', 'array<string>')")
+    names = F.when(is_strings & F.forall(values, lambda x: x.isNotNull()), values)
     exploded = rows.select("tconst", "ordering", "nconst", F.posexplode(names).alias("_pos", "character"))
     return exploded.select(
         "tconst", "ordering", "nconst", (F.col("_pos") + 1).cast("int").alias("position"), "character"

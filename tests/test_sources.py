@@ -67,3 +67,17 @@ def test_document_folder(spark, tmp_path):
         ("4.json", 1, "no_id", None),
     }
     assert docs.where(F.col("landed_at").isNull()).count() == 0
+
+
+def test_role_lists_must_hold_only_strings(spark, tmp_path):
+    from movielake.plans.people import character_names
+
+    # Invented credits: a good list, a list with a null, a list with a number, a broken list.
+    rows = "tconst\tordering\tnconst\tcategory\tjob\tcharacters\n"
+    rows += 'tt1\t1\tnm1\tactor\t\\N\t["Ann","Bo"]\n'
+    rows += 'tt1\t2\tnm2\tactor\t\\N\t["Cy",null]\n'
+    rows += 'tt1\t3\tnm3\tactor\t\\N\t["Di",3]\n'
+    rows += 'tt1\t4\tnm4\tactor\t\\N\t["Ed"\n'
+    path = _write(tmp_path / "principals.tsv", rows)
+    got = sorted((r.ordering, r.position, r.character) for r in character_names(read_tsv(spark, path)).collect())
+    assert got == [(1, 1, "Ann"), (1, 2, "Bo")]
