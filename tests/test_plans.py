@@ -43,3 +43,20 @@ def test_scoped_report_reads_only_its_partitions(spark, sf001):
 def test_place_ranking_limits_rows_before_the_shuffle(spark, sf001):
     plan = _plan(Q.top_voted_by_region_year(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_document_joins_run_as_inner_and_anti_joins(spark, sf001):
+    plan = _plan(Q.movies_finances(spark, sf001))
+    assert "LeftAnti" in plan and "Inner" in plan
+    assert "LeftOuter" not in plan
+
+
+def test_build_writes_quarantine_beside_staging(spark, sf001):
+    from movielake.plans import lake
+    from movielake.session import fresh_folder
+    from movielake.sources.inputs import Inputs
+
+    out = fresh_folder(spark, "test-quarantine")
+    lake.build_lake(Inputs(spark, sf001), out)
+    quarantine = lake.read_quarantine(spark, out).collect()
+    assert quarantine and {r.reason for r in quarantine} <= {"unparsable", "no_id", "mistyped"}
