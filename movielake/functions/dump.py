@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ["\\N", ""]
 
 # Shapes of well-formed numbers: integers, and ratings with one decimal point.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-RATING_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# ``\z`` is the very end of the text; ``$`` would also match before a final newline.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+RATING_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

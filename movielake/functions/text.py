@@ -31,9 +31,9 @@ def nfkc_casefold(texts: pd.Series) -> pd.Series:
 def normalized_title(c: Column | str) -> Column:
     """A title compared loosely: folded, outer double quotes and spaces removed,
     inner white-space runs made one space."""
-    folded = F.trim(nfkc_casefold(F.col(c) if isinstance(c, str) else c))
-    unquoted = F.trim(F.regexp_replace(folded, r'^"+|"+$', ""))
-    return F.regexp_replace(unquoted, r"\s+", " ")
+    folded = nfkc_casefold(F.col(c) if isinstance(c, str) else c)
+    spaced = F.trim(F.regexp_replace(folded, r"\s+", " "))
+    return F.trim(F.regexp_replace(spaced, r'^"+|"+$', ""))
 
 
 def word_set(c: Column | str) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from movielake.functions.json import with_json_value
 from movielake.operators.latest import best_per_key
 from movielake.sources.documents import STAGING_COLUMNS, distinct_files
 from movielake.sources.dumps import typed
@@ -47,8 +48,8 @@ def field_profile(docs: DataFrame) -> DataFrame:
     The JSON type comes from the parsed value; whether a number is an
     integer comes from its text, because ``1.0`` and ``1`` parse alike.
     """
-    files = distinct_files(docs).where(F.expr("try_parse_json(body)").isNotNull())
-    is_array = F.expr("try_variant_get(try_parse_json(body), '$', 'array<variant>')").isNotNull()
+    files = with_json_value(distinct_files(docs), F.col("body"), "_doc").where(F.col("_doc").isNotNull())
+    is_array = F.try_variant_get("_doc", "$", "array<variant>").isNotNull()
     typed_maps = F.when(is_array, F.from_json("body", "array<map<string,variant>>")).otherwise(
         F.array(F.from_json("body", "map<string,variant>"))
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from movielake.functions.dump import split_list
@@ -67,17 +67,38 @@ def rating_regression(basics_raw: DataFrame, ratings_raw: DataFrame) -> DataFram
 
 def overview_words(docs: DataFrame) -> DataFrame:
     """Distinct lower-case words of each document's overview: ``id, word``."""
-    words = F.array_distinct(F.filter(F.split(F.lower("overview"), "[^a-z]+"), lambda w: w != F.lit("")))
+    words = F.array_distinct(F.filter(F.split(F.lower("overview"), r"[^\p{L}\p{M}]+"), lambda w: w != F.lit("")))
     return docs.select("id", F.explode(words).alias("word"))
 
 
-def genre_from_overview(latest: DataFrame, tags_per_document: int = 2) -> DataFrame:
+#: Steps in which one unit of score is told apart when the widest gap is chosen.
+GAP_STEPS = 4
+
+
+def widest_gap(behind: DataFrame, truth: DataFrame) -> int:
+    """The gap up to which tags agree best (F1) with the true genres of training documents.
+
+    Tags are counted by gap first, so the driver sees one row for each gap.
+    """
+    trained = behind.join(truth.select("id").distinct(), "id", "left_semi")
+    hits = trained.join(truth.withColumn("hit", F.lit(1)), ["id", "genre"], "left")
+    counts = hits.groupBy("gap").agg(F.count(F.lit(1)).alias("tags"), F.count("hit").alias("hits")).orderBy("gap").collect()
+    total, tags, right, best, widest = truth.count(), 0, 0, -1.0, 0
+    for row in counts:
+        tags, right = tags + row.tags, right + row.hits
+        if 2 * right / (tags + total) > best:
+            best, widest = 2 * right / (tags + total), row.gap
+    return widest
+
+
+def genre_from_overview(latest: DataFrame) -> DataFrame:
     """Genres tagged from overview words by a naive Bayes model per genre.
 
     For each genre the model weighs every training word by how much more
     often it appears in documents of that genre than in others (Laplace
-    smoothed word presence).  A document gets the genres with the highest
-    scores among those its words point to, at most ``tags_per_document``.
+    smoothed word presence).  A document gets its best genre and every other
+    whose score is close enough to the best; how close is learned from the
+    training documents' own genres.
     Training is one aggregation over (genre, word) for all genres at once.
     """
     docs = latest.where((F.length(F.coalesce("overview", F.lit(""))) > 0) & (F.size("genre_names") > 0))
@@ -123,9 +144,9 @@ def genre_from_overview(latest: DataFrame, tags_per_document: int = 2) -> DataFr
             (F.col("prior") + F.col("base") + F.col("known_words") * F.col("absent") + F.col("evidence")).alias("score"),
         )
     )
-    ranked = scored.withColumn(
-        "r", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), F.asc("genre")))
-    ).where(F.col("r") <= tags_per_document)
-    tags = ranked.groupBy("id").agg(F.sort_array(F.collect_list("genre")).alias("predicted"))
+    best = scored.groupBy("id").agg(F.max("score").alias("best"))
+    behind = scored.join(best, "id").select("id", "genre", F.floor((F.col("best") - F.col("score")) * GAP_STEPS).alias("gap"))
+    chosen = behind.where(F.col("gap") <= widest_gap(behind, train_genres))
+    tags = chosen.groupBy("id").agg(F.sort_array(F.collect_list("genre")).alias("predicted"))
     out = docs.select("id", "holdout").join(tags, "id", "left")
     return out.select("id", F.coalesce("predicted", F.array().cast("array<string>")).alias("predicted"), "holdout")

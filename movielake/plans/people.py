@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from movielake.functions.json import with_json_value
 from movielake.functions.dump import split_list, typed_column
 from movielake.plans.movies import eligible_movies
 from movielake.schemas import DUMP_COLUMNS
@@ -49,8 +50,9 @@ def most_credited_people(principals_raw: DataFrame, names_raw: DataFrame, n: int
     )
     order = [F.desc("titles"), F.desc("credits"), F.asc("nconst")]
     winners = per_person.orderBy(*order).limit(n)
-    people = typed(names_raw, "name_basics", ["nconst", "primaryName"])
-    named = F.broadcast(winners).join(people, "nconst", "left")
+    # Only the winners' rows of the people dump are deduplicated; ``n`` bounds what is broadcast.
+    theirs = names_raw.join(F.broadcast(winners.select("nconst")), "nconst", "left_semi")
+    named = winners.join(typed(theirs, "name_basics", ["nconst", "primaryName"]), "nconst", "left")
     rank = F.row_number().over(Window.orderBy(*order))
     return named.select(
         rank.cast("int").alias("rank"),
@@ -79,22 +81,14 @@ def exact_distinct_counts(pairs: DataFrame, group: str, item: str, alias: str) -
     return pairs.select(group, item).distinct().groupBy(group).agg(F.count(F.lit(1)).alias(alias))
 
 
-def distinct_people_by_year(
-    principals_raw: DataFrame, basics_raw: DataFrame, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Distinct people credited on eligible movies per start year (null its own row).
+def distinct_people_by_year(principals_raw: DataFrame, basics_raw: DataFrame) -> DataFrame:
+    """Distinct people credited on eligible movies per start year (null its own row), counted exactly.
 
-    A HyperLogLog sketch per year keeps the shuffle to one small sketch per
-    task and year; years whose estimate is below ``exact_below`` are counted
-    exactly, so small counts carry no estimation error.
+    People are made distinct in each task before rows are shuffled, so a person
+    with many credits in a year is one row of each task.
     """
-    pairs = movie_credits(principals_raw, basics_raw).select("start_year", "nconst")
-    estimate = pairs.groupBy("start_year").agg(F.approx_count_distinct("nconst", rsd).alias("people"))
-    small = estimate.where(F.col("people") < exact_below).select("start_year")
-    small_pairs = pairs.join(small, pairs["start_year"].eqNullSafe(small["start_year"]), "left_semi")
-    exact = exact_distinct_counts(small_pairs, "start_year", "nconst", "people")
-    large = estimate.where(F.col("people") >= exact_below)
-    return exact.unionByName(large)
+    pairs = movie_credits(principals_raw, basics_raw)
+    return exact_distinct_counts(pairs, "start_year", "nconst", "people")
 
 
 def heavy_hitter_people(principals_raw: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -158,9 +152,7 @@ def cast_size_by_movie(principals_raw: DataFrame, basics_raw: DataFrame) -> Data
 
 def character_names(principals_raw: DataFrame) -> DataFrame:
     """One row per character of a credit's role list (a JSON array of strings)."""
-    rows = credits(principals_raw).select(
-        "tconst", "ordering", "nconst", F.expr("try_parse_json(characters)").alias("_v")
-    )
+    rows = with_json_value(credits(principals_raw), F.col("characters"), "_v")
     # An array whose elements are all strings; a null element disqualifies it.
     is_strings = F.expr("schema_of_variant(_v)") == F.lit("ARRAY<STRING>")
     values = F.expr("try_variant_get(_v, '$', 'array<string>')")

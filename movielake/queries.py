@@ -10,6 +10,7 @@ DataFrame does not depend on files that disappear.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from movielake.config import Scope
 from movielake.plans import (
@@ -49,12 +50,19 @@ def _tmdb(inputs: Inputs) -> DataFrame:
     return staging_rows(scan_documents(inputs.documents()))
 
 
-def _written(spark: SparkSession, df: DataFrame, purpose: str, name: str) -> DataFrame:
+def _written(spark: SparkSession, df: DataFrame, purpose: str, name: str, sort_by: list[str] | None = None) -> DataFrame:
     root = fresh_folder(spark, purpose)
-    write_table(df, root, name)
+    write_table(df, root, name, sort_by=sort_by)
     return read_table(spark, root, name)
 
 
+def _kept(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as it is, for plans that read it several times."""
+    folder = fresh_folder(spark, purpose)
+    write_parquet(df, folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 # --- lake tables -----------------------------------------------------------------
 
 
@@ -64,8 +72,13 @@ def eligible_movies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def movies_titles(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
-    """The title dimension for a scope (default 2021, US, English)."""
-    return _titles(Inputs(spark, root), scope)
+    """The title dimension for a scope (default 2021, US, English), written by region and year.
+
+    A scope without titles raises an error before anything is written.
+    """
+    out = fresh_folder(spark, "titles")
+    lake.load_titles(Inputs(spark, root), out, scope)
+    return read_table(spark, out, "movies_titles")
 
 
 def titles_unscoped(spark: SparkSession, root: str) -> DataFrame:
@@ -84,14 +97,20 @@ def titles_by_year(spark: SparkSession, root: str, year: int = 2021) -> DataFram
 
 
 def tmdb_movies(spark: SparkSession, root: str) -> DataFrame:
-    """The TMDB staging rows: ten typed fields per loadable movie object."""
-    return _tmdb(Inputs(spark, root))
+    """The TMDB staging table: ten typed fields per loadable movie object, with its quarantine beside it.
+
+    Broken documents and mistyped fields are counted while they are read.
+    """
+    out = fresh_folder(spark, "staging")
+    lake.stage_documents(Inputs(spark, root), out)
+    return read_table(spark, out, "tmdb_movies")
 
 
 def movies_titles_details(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
     """The details dimension for a scope: every alternate title with basics and TMDB fields."""
     inputs = Inputs(spark, root)
-    return movies.movies_titles_details(inputs.raw("title_basics"), inputs.raw("title_akas"), _tmdb(inputs), scope)
+    details = movies.movies_titles_details(inputs.raw("title_basics"), inputs.raw("title_akas"), _tmdb(inputs), scope)
+    return _written(spark, details, "details", "movies_titles_details")
 
 
 def details_unscoped(spark: SparkSession, root: str) -> DataFrame:
@@ -99,29 +118,61 @@ def details_unscoped(spark: SparkSession, root: str) -> DataFrame:
     return movies_titles_details(spark, root, UNSCOPED)
 
 
+def details_by_language(spark: SparkSession, root: str, language: str = "en") -> DataFrame:
+    """The details dimension for titles of exactly one language, in every year and region."""
+    inputs = Inputs(spark, root)
+    akas = inputs.raw("title_akas").where(F.col("language") == language)
+    details = movies.movies_titles_details(inputs.raw("title_basics"), akas, _tmdb(inputs), UNSCOPED)
+    return _written(spark, details, "details", "movies_titles_details")
+
+
+def _new_fact(spark: SparkSession, root: str, name: str, scope: Scope) -> DataFrame:
+    inputs = Inputs(spark, root)
+    titles = _kept(spark, _titles(inputs, scope), "titles")
+    if name == "movies_ratings":
+        return movies.movies_ratings(titles, inputs.raw("title_ratings"), _tmdb(inputs))
+    return movies.movies_finances(titles, _tmdb(inputs))
+
+
 def movies_ratings(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
     """The ratings fact for a scope: title rows with IMDb and TMDB votes and ratings."""
-    inputs = Inputs(spark, root)
-    return movies.movies_ratings(_titles(inputs, scope), inputs.raw("title_ratings"), _tmdb(inputs))
+    return _written(spark, _new_fact(spark, root, "movies_ratings", scope), "ratings", "movies_ratings")
 
 
 def movies_finances(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
     """The finances fact for a scope: title rows with TMDB revenue and budget."""
-    inputs = Inputs(spark, root)
-    return movies.movies_finances(_titles(inputs, scope), _tmdb(inputs))
+    return _written(spark, _new_fact(spark, root, "movies_finances", scope), "finances", "movies_finances")
 
 
 def movies_principal_crew(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
-    """Credits of the movies in the scope's title dimension."""
+    """Credits of the movies in the scope's title dimension, in files sorted by title."""
     inputs = Inputs(spark, root)
-    return movies.movies_principal_crew(inputs.raw("title_principals"), _titles(inputs, scope))
+    crew = movies.movies_principal_crew(inputs.raw("title_principals"), _titles(inputs, scope))
+    return _written(spark, crew, "crew", "movies_principal_crew", sort_by=["imdb_title_id", "ordering"])
 
 
 def movies_crew_names(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
-    """People named by the scope's credits."""
-    inputs = Inputs(spark, root)
-    crew = movies.movies_principal_crew(inputs.raw("title_principals"), _titles(inputs, scope))
-    return movies.movies_crew_names(inputs.raw("name_basics"), crew)
+    """People named by the scope's credits, written by birth year."""
+    crew = movies_principal_crew(spark, root, scope)
+    return _written(spark, movies.movies_crew_names(Inputs(spark, root).raw("name_basics"), crew), "names", "movies_crew_names")
+
+
+def crew_names_refresh(spark: SparkSession, root: str, years: tuple[int, ...] = (2020, 2021), region: str = "US") -> DataFrame:
+    """The people dimension after loading one year after the other.
+
+    Each year adds the people its own credits name to those already there.  A
+    year without titles changes nothing, and neither does a year loaded again.
+    """
+    people = None
+    for year in years:
+        scope = Scope(year=year, region=region)
+        if _titles(Inputs(spark, root), scope).isEmpty():
+            continue
+        new = movies_crew_names(spark, root, scope)
+        people = _written(spark, people.unionByName(new).distinct(), "names", "movies_crew_names") if people else new
+    if people is None:
+        raise lake.EmptyTitlesError(f"no titles in {region} for any of {years}")
+    return people
 
 
 # --- reports ---------------------------------------------------------------------
@@ -129,13 +180,7 @@ def movies_crew_names(spark: SparkSession, root: str, scope: Scope = DEFAULT) ->
 
 def _fact(spark: SparkSession, root: str, name: str, scope: Scope) -> DataFrame:
     """Build one fact for ``scope``, write it, and read the written table back."""
-    inputs = Inputs(spark, root)
-    titles = _titles(inputs, scope)
-    if name == "movies_ratings":
-        fact = movies.movies_ratings(titles, inputs.raw("title_ratings"), _tmdb(inputs))
-    else:
-        fact = movies.movies_finances(titles, _tmdb(inputs))
-    return _written(spark, fact, name, name)
+    return _written(spark, _new_fact(spark, root, name, scope), name, name)
 
 
 def top_voted(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
@@ -167,12 +212,12 @@ def scoped_top_grossing(spark: SparkSession, root: str, year: int = 2021, region
 
 def ratings_by_movie(spark: SparkSession, root: str) -> DataFrame:
     """Every rating group with its sorted titles, across the unscoped lake."""
-    return reports.ratings_by_movie(movies_ratings(spark, root, UNSCOPED))
+    return reports.ratings_by_movie(_new_fact(spark, root, "movies_ratings", UNSCOPED))
 
 
 def finances_by_movie(spark: SparkSession, root: str) -> DataFrame:
     """Every revenue and budget group with its sorted titles, across the unscoped lake."""
-    return reports.finances_by_movie(movies_finances(spark, root, UNSCOPED))
+    return reports.finances_by_movie(_new_fact(spark, root, "movies_finances", UNSCOPED))
 
 
 def top_voted_by_region_year(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +267,7 @@ def year_partition_reload(spark: SparkSession, root: str) -> DataFrame:
 
 def partitioned_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the unscoped title table by region and year and read it back."""
-    return _written(spark, _titles(Inputs(spark, root), UNSCOPED), "titles", "movies_titles")
+    return titles_unscoped(spark, root)
 
 
 def crew_roundtrip(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +280,7 @@ def crew_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def names_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the people table by birth year (nulls kept) and read it back."""
-    return _written(spark, movies_crew_names(spark, root), "names", "movies_crew_names")
+    return movies_crew_names(spark, root)
 
 
 # --- scans -------------------------------------------------------------------------------

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from movielake.functions.json import with_json_value
 from movielake.schemas import DOCUMENTS_SCHEMA
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -89,9 +90,7 @@ def document_elements(docs: DataFrame) -> DataFrame:
     position in a top-level array, 1 for a single object) and ``_elem``, the
     object as a variant.
     """
-    parsed = distinct_files(docs).select(
-        "file_name", "landed_at", F.expr("try_parse_json(body)").alias("_doc")
-    )
+    parsed = with_json_value(distinct_files(docs), F.col("body"), "_doc").select("file_name", "landed_at", "_doc")
     elements = F.when(F.col("_doc").isNull(), F.array(F.lit(None).cast("variant"))).otherwise(
         F.coalesce(F.expr("try_variant_get(_doc, '$', 'array<variant>')"), F.array(F.col("_doc")))
     )

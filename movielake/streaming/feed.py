@@ -1,11 +1,14 @@
 """Streaming jobs over the rating feed.
 
-The feed lands as Parquet files in a folder, in arrival (``landed_at``)
-order.  A redelivered reading is an exact copy, landing at the same moment,
-so copies are dropped by a deduplication whose state lives only for a short
-watermark on ``landed_at``.  Readings later than the lateness limit
-(``landed_at`` more than 48 hours after ``observed_at``) are kept out of the
-windowed jobs and go to a side table instead.
+The feed lands as Parquet files in a folder; readings may land in any order
+and files of any age may come together.  Whether a reading is late is decided
+by its own times (``landed_at`` more than 48 hours after ``observed_at``), never
+by what else has arrived: no watermark drops readings.  Late readings are kept
+out of the windowed jobs and go to a side table instead.
+
+A redelivered reading is a copy with the same ``update_id``.  The ids seen stay
+in the stream's state for good, one small entry for each reading; on a large
+feed, choose the RocksDB state store, which keeps them on disk.
 
 Every aggregate is keyed (per title, per title and day, per hour and title)
 and combines readings with order-free functions (counts, maxima of
@@ -22,10 +25,6 @@ from movielake.schemas import FEED_SCHEMA, columns
 from movielake.streaming.changelog import changelog_writer, current_rows, run_available
 
 LATENESS = "48 hours"
-# Windowed state is kept this long after a window's readings are observed:
-# the lateness limit plus a day, so no on-time reading arrives after its
-# window's state is gone.
-WINDOW_STATE = "72 hours"
 
 
 def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,9 +38,9 @@ def is_late(limit: str = LATENESS) -> Column:
     return F.col("landed_at") > F.col("observed_at") + F.expr(f"INTERVAL {limit}")
 
 
-def distinct_readings(feed: DataFrame, copies_within: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies; they share ``landed_at`` with the original."""
-    return feed.withWatermark("landed_at", copies_within).dropDuplicatesWithinWatermark(["update_id"])
+def distinct_readings(feed: DataFrame) -> DataFrame:
+    """Each reading once, however late a copy of it arrives."""
+    return feed.dropDuplicates(["update_id"])
 
 
 def utc_date(ts: Column) -> Column:
@@ -105,9 +104,7 @@ HOURLY_STATE = columns("window_start timestamp, tconst string, readings bigint,
 
 
 def on_time_readings(feed: DataFrame) -> DataFrame:
-    """Distinct on-time readings, with windowed state bounded by ``WINDOW_STATE``."""
-    watermarked = feed.where(~is_late()).withWatermark("observed_at", WINDOW_STATE)
-    return watermarked.dropDuplicatesWithinWatermark(["update_id"])
+    return distinct_readings(feed.where(~is_late()))
 
 
 def daily_per_title(readings: DataFrame) -> DataFrame:
