@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that one step of a task works on; a longer text is worked on alone.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 1 << 20
 
 
 def steps(batches: Iterator[pa.RecordBatch], column: str, limit: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
@@ -22,6 +22,8 @@ def steps(batches: Iterator[pa.RecordBatch], column: str, limit: int = STEP_BYTE
             end = max(at + 1, int(np.searchsorted(sizes, before + limit, side="right")))
             yield batch.slice(at, end - at)
             at = end
+    # Python workers live on after a task, and so would what they hold.
+    pa.default_memory_pool().release_unused()
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from movielake.llm.batches import gather, steps
-from movielake.llm.pieces import PieceEncoder
+from movielake.llm.pieces import STEP_BYTES, PieceEncoder
 from movielake.llm.word_bpe import byte_letters
 from movielake.session import fresh_folder
 
@@ -40,9 +40,7 @@ class ByteBpe:
         self.sizes[list(ranks.values())] = [len(x) for x in ranks]
         # Ids follow the order of the merges, so they serve as ranks.
         self.merges = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer_file = tokenizer_file
         self.by_piece = PieceEncoder(self.encode_pieces)
 
     def encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,6 +60,14 @@ class ByteBpe:
         ids = np.concatenate([ids, np.fromiter((x for found in own for x in found), np.int64)])
         return gather(ids, starts, lengths), lengths
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The library's own tokenizer, for the few texts that can't be cut into pieces."""
+        tokenizer = Tokenizer.from_file(self.tokenizer_file)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def texts(self, texts: pa.Array) -> pa.ListArray:
         whole = pc.match_substring_regex(texts, WHOLE_TEXT)
         ids = self.by_piece.texts(pc.if_else(whole, "", texts))
@@ -85,7 +91,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, start = load(tokenizer_file).texts, 0
-        for batch in steps(batches, "text"):
+        for batch in steps(batches, "text", STEP_BYTES):
             ids = encode(batch["text"])
             offsets, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
             lengths = np.diff(offsets) + 1

@@ -17,7 +17,10 @@ import pyarrow.compute as pc
 from movielake.llm.batches import gather, lists
 
 #: Distinct pieces whose ids a task remembers between batches; beyond that it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+
+#: Bytes of text in one step: more find more of their pieces repeated.
+STEP_BYTES = 4 << 20
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from movielake.llm.batches import gather, lists, steps
-from movielake.llm.pieces import PieceEncoder
+from movielake.llm.pieces import STEP_BYTES, PieceEncoder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -35,6 +35,15 @@ def load(tokenizer_file: str) -> WordBpe:
     return WordBpe(tokenizer_file)
 
 
+@lru_cache(2)
+def tokens(tokenizer_file: str) -> pa.Array:
+    """All tokens of a file, by id."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        spec = json.load(f)
+    names = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.string())
+
+
 class WordBpe:
     """The merges of a tokenizer file as sorted arrays, applied to many words at once."""
 
@@ -53,8 +62,6 @@ class WordBpe:
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        names = {i: t for t, i in (vocab | self.special).items()}
-        self.tokens = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.string())
         # The file's own rules for normal forms and word boundaries; bytes and merges are done here.
         tokenizer = Tokenizer.from_file(tokenizer_file)
         self.normalize = tokenizer.normalizer.normalize_str
@@ -146,10 +153,11 @@ class WordBpe:
             open_words, home = open_words[going], home[going]
         return gather(done, starts, lengths), lengths
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The tokens of each list joined by blanks, as the tokenizer gives them without a decoder."""
-        flat = self.tokens.take(ids.flatten())
-        return pc.binary_join(lists(flat, pc.list_value_length(ids).to_numpy(zero_copy_only=False)), " ")
+
+def decode_ids(ids: pa.ListArray, tokenizer_file: str) -> pa.Array:
+    """The tokens of each list joined by blanks, as the tokenizer gives them without a decoder."""
+    flat = tokens(tokenizer_file).take(ids.flatten())
+    return pc.binary_join(lists(flat, pc.list_value_length(ids).to_numpy(zero_copy_only=False)), " ")
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -162,7 +170,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(tokenizer_file)
-        for batch in steps(batches, "text"):
+        for batch in steps(batches, "text", STEP_BYTES):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], bpe.pieces.texts(batch["text"])], ["doc_id", "ids"])
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, "doc_id long, ids array<int>")
@@ -172,10 +180,9 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """doc_id, ids and text: the decoded ids.  No ids give an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load(tokenizer_file)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], bpe.decode(part["ids"])], ["doc_id", "ids", "text"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], decode_ids(part["ids"], tokenizer_file)], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

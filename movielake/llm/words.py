@@ -20,7 +20,7 @@ _POWERS: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 def _powers(kind: str, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of an odd base and of its inverse, modulo 2^64."""
     if kind not in _POWERS or len(_POWERS[kind][0]) < n:
-        size = max(1 << 16, 1 << (n - 1).bit_length())
+        size = max(1 << 16, n + n // 4)
         both = []
         for base in (_BASE[kind], pow(_BASE[kind], -1, 1 << 64)):
             powers = np.full(size, base, np.uint64)
