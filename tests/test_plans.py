@@ -3,8 +3,12 @@
 import contextlib
 import io
 
+import pytest
+
 from movielake import queries as Q
-from movielake.plans import reports
+from movielake.plans import movies, reports
+from movielake.plans.lake import EmptyTitlesError
+from movielake.sources.inputs import Inputs
 
 
 def _plan(df) -> str:
@@ -14,25 +18,49 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
+def _tables(spark, root) -> dict:
+    """The lake tables as they are planned before they are written."""
+    inputs = Inputs(spark, root)
+    titles, tmdb = Q._titles(inputs, Q.DEFAULT), Q._tmdb(inputs)
+    return {
+        "titles": titles,
+        "tmdb": tmdb,
+        "details": movies.movies_titles_details(inputs.raw("title_basics"), inputs.raw("title_akas"), tmdb, Q.DEFAULT),
+        "ratings": movies.movies_ratings(titles, inputs.raw("title_ratings"), tmdb),
+        "finances": movies.movies_finances(titles, tmdb),
+        "names": movies.movies_crew_names(inputs.raw("name_basics"), movies.movies_principal_crew(inputs.raw("title_principals"), titles)),
+    }
+
+
 def test_title_scans_receive_filters_and_prune_columns(spark, sf001):
-    plan = _plan(Q.movies_titles(spark, sf001))
+    plan = _plan(_tables(spark, sf001)["titles"])
     assert "EqualTo(titleType,movie)" in plan
     assert "EqualTo(region,US)" in plan and "EqualTo(language,en)" in plan
     assert "ReadSchema: struct<tconst:string,titleType:string,isAdult:string,startYear:string>" in plan
 
 
 def test_credits_and_people_use_semi_joins(spark, sf001):
-    plan = _plan(Q.movies_crew_names(spark, sf001))
+    plan = _plan(_tables(spark, sf001)["names"])
     assert plan.count("LeftSemi") >= 2
 
 
 def test_lake_plans_have_no_python_evaluation(spark, sf001):
-    for df in (Q.movies_titles(spark, sf001), Q.movies_ratings(spark, sf001), Q.movies_crew_names(spark, sf001),
-               Q.tmdb_movies(spark, sf001), Q.movies_titles_details(spark, sf001)):
+    for df in _tables(spark, sf001).values():
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_facts_read_the_titles_once_written(spark, sf001):
+    plan = _plan(Q._new_fact(spark, sf001, "movies_ratings", Q.DEFAULT))
+    assert "title_basics" not in plan and "title_akas" not in plan
+
+
+def test_titles_are_written_by_region_and_year(spark, sf001):
+    assert all("/region=US/start_year=2021/" in f for f in Q.movies_titles(spark, sf001).inputFiles())
+    with pytest.raises(EmptyTitlesError):
+        Q.movies_titles(spark, sf001, Q.Scope(year=1700, region="US"))
+
+
 def test_scoped_report_reads_only_its_partitions(spark, sf001):
     ratings = Q._fact(spark, sf001, "movies_ratings", Q.UNSCOPED)
     plan = _plan(reports.top_voted(ratings, scope=Q.Scope(year=2021, region="US")))
@@ -46,7 +74,7 @@ def test_place_ranking_limits_rows_before_the_shuffle(spark, sf001):
 
 
 def test_document_joins_run_as_inner_and_anti_joins(spark, sf001):
-    plan = _plan(Q.movies_finances(spark, sf001))
+    plan = _plan(_tables(spark, sf001)["finances"])
     assert "LeftAnti" in plan and "Inner" in plan
     assert "LeftOuter" not in plan
 
@@ -54,7 +82,6 @@ def test_document_joins_run_as_inner_and_anti_joins(spark, sf001):
 def test_build_writes_quarantine_beside_staging(spark, sf001):
     from movielake.plans import lake
     from movielake.session import fresh_folder
-    from movielake.sources.inputs import Inputs
 
     out = fresh_folder(spark, "test-quarantine")
     lake.build_lake(Inputs(spark, sf001), out)
