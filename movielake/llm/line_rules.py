@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,6 +170,16 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> Field:
     return fit_field([np.frombuffer(r.features, "<f4").reshape(-1, N_FEATURES).astype(float) for r in rows], np.array([r.quality for r in rows], np.int64))
 
 
+def verdicts(texts: pa.Array, field: Field) -> dict[str, np.ndarray]:
+    """Counts and verdict of each text, by column of ``judge``."""
+    n = len(texts)
+    lines = lines_of(texts)
+    c = lines.counts
+    failed = (c["n_words"] < MIN_WORDS) | (100 * c["n_repeat_words"] > MAX_REPEATED_PERCENT * c["n_words"])
+    share = np.bincount(lines.text, lines.chars * decode(lines, n, field), n) / np.maximum(c["word_chars"], 1)
+    return c | {"base_failed": failed, "content_share": share, "kept": ~failed & (share >= MIN_CONTENT_SHARE)}
+
+
 def judge(docs: DataFrame, field: Field) -> DataFrame:
     """Counts and verdict of every document.
 
@@ -183,19 +194,19 @@ def judge(docs: DataFrame, field: Field) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
-            n = batch.num_rows
-            lines = lines_of(batch["text"])
-            c = lines.counts
-            failed = (c["n_words"] < MIN_WORDS) | (100 * c["n_repeat_words"] > MAX_REPEATED_PERCENT * c["n_words"])
-            share = np.bincount(lines.text, lines.chars * decode(lines, n, field), n) / np.maximum(c["word_chars"], 1)
-            columns = {"doc_id": batch["doc_id"]} | c | {"base_failed": failed, "content_share": share, "kept": ~failed & (share >= MIN_CONTENT_SHARE)}
-            yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns.values()], list(columns))
+            found = verdicts(batch["text"], field)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, found.values())], ["doc_id", *found])
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(run, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, content_share double, kept boolean")
 
 
 def keep_content(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns."""
-    rejected = judge(docs, fit(docs, labels)).filter("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """The documents that pass, with all their columns; each row is judged by its own text."""
+    field = fit(docs, labels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches, "text"):
+            yield batch.filter(pa.array(verdicts(pc.fill_null(batch["text"], ""), field)["kept"]))
+
+    return docs.mapInArrow(run, docs.schema)

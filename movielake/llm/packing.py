@@ -85,8 +85,7 @@ def load(tokenizer_file: str) -> ByteBpe:
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
     """The ids of every document with ``end_id`` after them, and where they start among those of their partition.
 
-    Columns: part, part_start, doc_id, n_tokens, ids (little-endian, two bytes an id, four if ``end_id`` or the
-    vocabulary needs them).  A null text is an empty one.
+    Columns: part, part_start, doc_id, n_tokens, ids (four bytes each, little-endian).  A null text is an empty one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -121,10 +121,15 @@ def findings(docs: DataFrame, model: PipelineModel, threshold: float = 0.5) -> D
 
 
 def remove_secrets(docs: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
-    """The documents with every credential replaced; n_chars, if there is one, follows the text."""
-    own = "credentials in this text"  # a name that no input has
-    values = findings(docs, model, threshold).groupBy("doc_id").agg(F.sort_array(F.collect_set("value"), asc=False).alias(own))
-    marked = docs.join(values, "doc_id", "left")
+    """The documents with every credential replaced; n_chars, if there is one, follows the text.
+
+    Findings are matched to documents by their text, so rows with a null or
+    repeated doc_id are cleaned like any other.
+    """
+    own, key = "credentials in this text", "hash of this text"  # names that no input has
+    found = findings(docs.select(F.xxhash64("text").alias("doc_id"), "text"), model, threshold)
+    values = found.groupBy(F.col("doc_id").alias(key)).agg(F.sort_array(F.collect_set("value"), asc=False).alias(own))
+    marked = docs.withColumn(key, F.xxhash64("text")).join(values, key, "left")
     clean = F.aggregate(F.col(own), F.col("text"), lambda text, value: F.replace(text, value, F.lit(REPLACEMENT)))
     changed = marked.withColumn("text", F.when(F.col(own).isNull(), F.col("text")).otherwise(clean))
     if "n_chars" in docs.columns:

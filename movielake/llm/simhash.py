@@ -121,6 +121,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
 
 
 def keep_first(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without those that have a near duplicate of smaller doc_id in their component."""
+    """The documents without those that have a near duplicate of smaller doc_id in their component.
+
+    Rows that share a doc_id are one document, and stay or go together; rows without one stay.
+    """
     copies = near_duplicates(docs, shingle, max_bits).filter("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)

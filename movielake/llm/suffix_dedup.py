@@ -158,8 +158,9 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS, head: int =
     suffix the match is extended left and right, word by word, as far as whole
     passages agree.
 
-    Null, empty and shorter texts share nothing; passages repeated only inside
-    one document don't count, nor do repeated rows of one doc_id.
+    Null, empty and shorter texts and those without a doc_id share nothing;
+    passages repeated only inside one document don't count, nor do repeated rows
+    of one doc_id.
     """
     spark = docs.sparkSession
 
@@ -168,7 +169,7 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS, head: int =
         rows.write.parquet(folder)
         return spark.read.parquet(folder)
 
-    texts = docs.select("doc_id", "text").filter("text is not null")
+    texts = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
     retained = written(suffixes(texts, passage, head), "suffixes")
     # Sorting by the document too lets a suffix that many documents share span partitions.
     order = ["head", "doc_id", "word"]

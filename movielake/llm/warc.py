@@ -31,14 +31,14 @@ def url_key(url: Column) -> Column:
 
 
 def key_of(url: Column, page_id: Column) -> Column:
-    """The sort key of one capture: the URL's key, a blank and the page's id."""
-    return F.concat(url_key(url), F.lit(" "), F.format_string("%020d", page_id))
+    """The sort key of one capture: the URL's key, a blank and the page's id, if it has one."""
+    return F.concat(url_key(url), F.lit(" "), F.when(page_id.isNull(), "").otherwise(F.format_string("%020d", page_id)))
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
-    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}"]
+    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>", f"WARC-Date: {date}"]
     lines += ["WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "about:blank"), f"WARC-Payload-Digest: sha256:{digest}"]
     lines += [] if refers_to is None else [f"WARC-Profile: {REVISIT}", f"WARC-Refers-To: <urn:page:{refers_to}>"]
     lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
@@ -63,7 +63,8 @@ def archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -
 
     Each record is a gzip member of its own.  Of equal payloads of 100 bytes or
     more, the page with the smallest id is stored and the others refer to it.
-    A null html is an empty payload; a null url is ``about:blank``.
+    A null html is an empty payload; a null url is ``about:blank``; a page without
+    an id is stored in full.  Repeated rows have a record each.
 
     The index has one line for each capture, sorted, in compressed blocks; the
     directory has the first key of each block and where it lies.
@@ -179,7 +180,7 @@ def read_records(folder: str, places: DataFrame) -> DataFrame:
                 digest, revisit = own["warc-payload-digest"].removeprefix("sha256:"), own["warc-type"] == "revisit"
                 if not revisit and hashlib.sha256(payload).hexdigest() != digest:
                     raise ValueError(f"damaged record in {name} at {place['offset']}")
-                page = lambda field: int(own[field].removeprefix("<urn:page:").removesuffix(">")) if field in own else None
+                page = lambda field: int(number) if (number := own.get(field, "").removeprefix("<urn:page:").removesuffix(">")) else None
                 rows.append({"page_id": page("warc-record-id"), "url": own["warc-target-uri"], "record_type": own["warc-type"], "refers_to": page("warc-refers-to"), "payload_bytes": int(http["content-length"]), "payload_digest": digest, "payload": None if revisit else payload})
             yield pa.RecordBatch.from_pylist(rows, schema=fields)
 

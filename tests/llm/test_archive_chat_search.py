@@ -1,6 +1,7 @@
 """Archives, chat formatting and vector search against brute force.  All pages and turns are made up for the tests."""
 
 import random
+from collections import Counter
 from hashlib import sha256
 
 from pyspark.sql import functions as F
@@ -25,6 +26,12 @@ def test_archived_pages_come_back(spark):
         assert (found[i].payload_bytes, found[i].payload_digest) == (len(payload), sha256(payload).hexdigest())
         assert (found[i].record_type, found[i].refers_to) == (("revisit", 1) if revisit else ("response", None))
         assert found[i].payload == (None if revisit else payload)
+    nameless = spark.createDataFrame([(None, None, None), (None, "http://a.example.com", same), (3, "http://a.example.com", same), (3, "http://a.example.com", same), (9, None, same)], "page_id long, url string, html string")
+    other = fresh_folder(spark, "archive")
+    warc.archive(nameless, other)
+    keys = nameless.select(warc.key_of(F.col("url"), F.col("page_id")).alias("key"))
+    found = warc.read_records(other, warc.locate(spark, other, keys)).collect()
+    assert Counter((r.page_id, r.record_type, r.refers_to) for r in found) == {(None, "response", None): 2, (3, "response", None): 2, (9, "revisit", 3): 1}
     unknown = spark.createDataFrame([("",), ("zz,none)/ 1",)], "key string")
     assert warc.locate(spark, folder, unknown).count() == 0
 
@@ -47,13 +54,14 @@ def test_vector_search_is_exact(spark):
     rng = random.Random(4)
     vectors = {i: [rng.gauss(0, 1) for _ in range(8)] for i in range(700)} | {i: [0.5] * 8 for i in range(700, 1000)}
     vectors |= {1000: None, 1050: [1.0, None], 1100: [float("nan")] * 8, 1150: [float("inf")] * 8, 1200: [3.0], 1250: []}
-    rows = spark.createDataFrame([(i, v, 1) for i, v in vectors.items()], "vec_id long, embedding array<double>, rank int")
+    repeated = [(50, vectors[50], 1), (None, vectors[50], 1), (None, None, 1)]
+    rows = spark.createDataFrame([*((i, v, 1) for i, v in vectors.items()), *repeated], "vec_id long, embedding array<double>, rank int")
     found = {}
     for r in metric_search.top_matches(rows, F.col("vec_id") % 50 == 0, tree_rows=300, block_rows=7).collect():
         found.setdefault(r.query_id, {})[r["rank"]] = (r.vec_id, r.score)
     whole = {i: [int(256 * x // 1) for x in v] for i, v in vectors.items() if i < 1000 or i >= 1200}
     score = lambda a, b: sum(x * y for x, y in zip(a, b))
     for q in [i for i in whole if i % 50 == 0]:
-        best = sorted((-score(whole[q], v), i) for i, v in whole.items() if i != q)[:5]
+        best = sorted((-score(whole[q], v), i) for i, v in [*whole.items(), (50, whole[50])] if i != q)[:5]
         assert found.pop(q) == {k: (i, -s) for k, (s, i) in enumerate(best, 1)}
     assert not found
