@@ -7,9 +7,9 @@ Facts, credits and people are built from the tables just written, so each
 stage starts from a materialized table rather than the whole lineage, and a
 lost executor only repeats work of the current stage.
 
-Every table is replaced as a whole by Spark's overwrite commit: the files of
-an unfinished attempt are never published, so a stopped run that is started
-again with the same arguments ends with exactly the tables of one
+Every table is replaced as a whole by a new version: readers see the old table
+until the new one is complete, and never an unfinished one, so a stopped run that
+is started again with the same arguments ends with exactly the tables of one
 uninterrupted run.
 """
 
@@ -108,12 +108,6 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet_table(spark, table_path(root, QUARANTINE_TABLE), QUARANTINE_SCHEMA)
 
 
-def table_counts(spark: SparkSession, root: str, names: list[str] = LAKE_TABLE_ORDER) -> DataFrame:
-    """Rows per written table, repeated rows included, read from the tables."""
-    counts = [(name, read_table(spark, root, name).count()) for name in names]
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
-
-
 def write_counted(df: DataFrame, root: str, name: str, **options) -> int:
     """Write a lake table and return its row count, counted while writing."""
     observation = Observation(f"{name}_rows")

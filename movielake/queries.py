@@ -60,7 +60,7 @@ def _kept(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as it is, for plans that read it several times."""
     folder = fresh_folder(spark, purpose)
     write_parquet(df, folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return read_parquet_table(spark, folder, df.schema)
 
 
 # --- lake tables -----------------------------------------------------------------
@@ -456,7 +456,7 @@ def person_filmography(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_people_by_year(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct people credited on eligible movies per year (sketched, exact when small)."""
+    """Distinct people credited on eligible movies per year."""
     inputs = Inputs(spark, root)
     return people.distinct_people_by_year(inputs.raw("title_principals"), inputs.raw("title_basics"))
 

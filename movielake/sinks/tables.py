@@ -6,10 +6,17 @@ splits a partition that holds a large share of the rows into several tasks
 instead of sending it all to one.  Reading back applies the declared schema,
 so partition values keep their declared types (the region ``NA`` stays text,
 a null birth year stays null) and columns return in their declared order.
+
+Each replacement of a table goes into a version folder of its own, which counts
+from the moment Spark marks it complete.  Readers take the newest complete
+version, so they see the old table until then, also when a write stops half way.
+Older versions stay for those still reading them, until they are cleared away.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +28,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def _versions(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """A table's version folders, oldest first, and whether each is complete."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(hadoop.Path(path)):
+        return []
+    names = sorted(s.getPath().getName() for s in files.listStatus(hadoop.Path(path)))
+    folders = [f"{path}/{name}" for name in names if name.startswith("version-")]
+    return [(folder, files.exists(hadoop.Path(f"{folder}/_SUCCESS"))) for folder in folders]
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of a table's newest complete version; a plain Parquet folder is its own."""
+    complete = [folder for folder, done in _versions(spark, path) if done]
+    return complete[-1] if complete else path
+
+
 def write_parquet(
     df: DataFrame,
     path: str,
@@ -31,7 +55,8 @@ def write_parquet(
     """Write ``df`` as Parquet at ``path``, replacing what was there.
 
     With ``replace_partitions_only`` only the partitions present in ``df``
-    are replaced and the others stay (dynamic partition overwrite).
+    are replaced, in the current version, and the others stay (dynamic partition
+    overwrite): each changes when the whole write is committed.
     ``sort_by`` clusters rows by those columns: rows of one key go to the same
     task (a very large key is split) and each file is sorted by them.
     """
@@ -41,16 +66,19 @@ def write_parquet(
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     writer = out.write.mode("overwrite").option("compression", "zstd")
-    if replace_partitions_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    versions = _versions(df.sparkSession, path)
+    if replace_partitions_only and any(done for _, done in versions):
+        writer.option("partitionOverwriteMode", "dynamic").parquet(current_version(df.sparkSession, path))
+    else:
+        # A dynamic overwrite would not mark the new folder complete.
+        writer.option("partitionOverwriteMode", "static").parquet(f"{path}/version-{len(versions) + 1:08d}-{uuid.uuid4().hex[:8]}")
 
 
 def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written table with its declared schema and column order."""
-    return spark.read.schema(schema).parquet(path).select(*[F.col(f.name) for f in schema.fields])
+    return spark.read.schema(schema).parquet(current_version(spark, path)).select(*[F.col(f.name) for f in schema.fields])
 
 
 def write_table(

@@ -76,8 +76,3 @@ def ingested_rows(spark: SparkSession, staging_path: str) -> DataFrame:
         "batch_id bigint"
     )
     return first_load_only(spark.read.schema(schema).parquet(staging_path))
-
-
-def ingested_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    schema = "file_name string, element int, reason string, field string, batch_id bigint"
-    return first_load_only(spark.read.schema(schema).parquet(quarantine_path))
