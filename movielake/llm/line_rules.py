@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from movielake.llm.batches import steps
 from movielake.llm.words import _BYTE_VALUES, SPACE, _runs, mix, text_bytes, window_hashes, word_hashes, word_places
@@ -205,8 +206,9 @@ def keep_content(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns; each row is judged by its own text."""
     field = fit(docs, labels)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches, "text"):
-            yield batch.filter(pa.array(verdicts(pc.fill_null(batch["text"], ""), field)["kept"]))
+    @F.arrow_udf(BooleanType())
+    def passes(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([pc.fill_null(texts, "")], ["text"])
+        return pa.concat_arrays([pa.array([], pa.bool_()), *(pa.array(verdicts(part["text"], field)["kept"]) for part in steps(iter([batch]), "text"))])
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.filter(passes("text"))

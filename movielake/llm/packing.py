@@ -89,15 +89,17 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, start = load(tokenizer_file).texts, 0
+        tokenizer, start = load(tokenizer_file), 0
         for batch in steps(batches, "text", STEP_BYTES):
-            ids = encode(batch["text"])
+            ids = tokenizer.texts(batch["text"])
             offsets, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
             lengths = np.diff(offsets) + 1
             starts = start + np.cumsum(lengths) - lengths
             start = int(starts[-1] + lengths[-1])
             rows = [np.append(flat[a:b], end_id).astype("<u4").tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch["part"], pa.array(starts), batch["doc_id"], pa.array(lengths.astype(np.int64)), pa.array(rows, pa.binary())], ["part", "part_start", "doc_id", "n_tokens", "ids"])
+        # The worker may go on to tasks of another kind.
+        tokenizer.by_piece.forget()
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.spark_partition_id().alias("part"))
     return texts.mapInArrow(run, "part int, part_start long, doc_id long, n_tokens long, ids binary")

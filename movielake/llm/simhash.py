@@ -13,23 +13,30 @@ from pyspark.sql import functions as F
 
 from movielake.llm.batches import steps
 from movielake.llm.components import components
+from movielake.llm.words import SPACE
 from movielake.session import fresh_folder
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
 HASH_SEED = 42
+#: Shingles hashed in one step, so that a very long text needs little more memory than itself.
+STEP_SHINGLES = 1 << 14
 
 
 def fingerprint(text: str, shingle: int = SHINGLE_WORDS) -> int:
     """The 64 majority bits over the hashes of a text's shingles, repeats included; 0 without words."""
-    words = text.encode().lower().split()
-    if not words:
+    data = np.frombuffer(text.encode().lower().strip(), np.uint8)
+    if not len(data):
         return 0
-    joined = b" ".join(words)
-    ends = np.cumsum([len(w) + 1 for w in words])
-    starts, n = [0, *ends[:-1].tolist()], max(1, len(words) - shingle + 1)
-    last = (ends[-n:] - 1).tolist()
-    hashes = np.array([xxhash.xxh64_intdigest(joined[a:b], HASH_SEED) for a, b in zip(starts[:n], last, strict=True)], "<u8")
-    counts = sum(np.unpackbits(hashes[at : at + 65536].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64) for at in range(0, n, 65536))
+    space = SPACE[data]
+    one_blank = np.where(space, np.uint8(32), data)[~(space & np.append(False, space[:-1]))]
+    joined, blanks = one_blank.tobytes(), np.flatnonzero(one_blank == 32)
+    n = max(1, len(blanks) + 2 - shingle)
+    starts, ends = np.append(0, blanks + 1)[:n], np.append(blanks, len(joined))[-n:]
+    counts = np.zeros(64, np.int64)
+    for at in range(0, n, STEP_SHINGLES):
+        places = zip(starts[at : at + STEP_SHINGLES].tolist(), ends[at : at + STEP_SHINGLES].tolist(), strict=True)
+        hashes = np.array([xxhash.xxh64_intdigest(joined[a:b], HASH_SEED) for a, b in places], "<u8")
+        counts += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
     return int.from_bytes(np.packbits(2 * counts > n, bitorder="little").tobytes(), "little")
 
 

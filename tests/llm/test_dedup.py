@@ -124,3 +124,10 @@ def test_empty_tables(spark):
     assert suffix_dedup.repeated_passages(docs).count() == 0
     assert suffix_dedup.cut_repeats(docs).count() == 0
     assert simhash.near_duplicates(docs).count() == 0
+
+
+def test_long_texts_are_fingerprinted_in_steps(monkeypatch):
+    text = " ".join(f"Word{i % 37}\n\t{i % 11}" for i in range(500))
+    whole = simhash.fingerprint(text)
+    monkeypatch.setattr(simhash, "STEP_SHINGLES", 7)
+    assert simhash.fingerprint(text) == whole
