@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from movielake.functions.json import with_json_value
+from movielake.functions.text import normalized_title
 from movielake.operators.latest import best_per_key
+from movielake.plans.movies import eligible_movies
 from movielake.sources.documents import STAGING_COLUMNS, distinct_files
 from movielake.sources.dumps import typed
 
@@ -42,6 +44,32 @@ def unmatched_documents(scanned: DataFrame, basics_raw: DataFrame) -> DataFrame:
     return missing.select(*columns).unionByName(unknown.select(*columns))
 
 
+def link_by_title(scanned: DataFrame, basics_raw: DataFrame) -> DataFrame:
+    """The movie meant by each current document whose IMDb id is missing or unknown.
+
+    A document means a movie when its title equals the movie's primary or
+    original title, both normalized, and it came out in the movie's start year.
+    ``candidates`` counts such movies; ``imdb_title_id`` names one only if it is
+    the only one.  Movies are counted for each title and year before the join, so
+    common titles make no pairs.
+    """
+    payload = ["imdb_id", "title", "release_date"]
+    order = [F.col("landed_at"), F.col("file_name"), -F.col("element")]
+    current = best_per_key(scanned, ["id"], order, payload)
+    known = typed(basics_raw, "title_basics", ["tconst"], distinct=False).where(F.col("tconst").isNotNull()).distinct()
+    unlinked = current.join(known, F.col("imdb_id") == F.col("tconst"), "left_anti")
+    released = F.when(F.col("release_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.year(F.try_to_date("release_date", "yyyy-MM-dd")))
+    wanted = unlinked.select(F.col("id").alias("tmdb_id"), "imdb_id", normalized_title("title").alias("wanted"), released.alias("released"))
+
+    movies = eligible_movies(basics_raw, ["imdb_title_id", "primary_title", "original_title", "start_year"], distinct=False)
+    names = movies.select("imdb_title_id", "start_year", F.explode(F.array("primary_title", "original_title")).alias("name")).distinct()
+    named = names.select("imdb_title_id", "start_year", normalized_title("name").alias("name")).where("name <> ''").distinct()
+    by_name = named.groupBy("name", "start_year").agg(F.count("*").alias("found"), F.min("imdb_title_id").alias("movie"))
+    linked = wanted.join(by_name, (F.col("wanted") == F.col("name")) & (F.col("released") == F.col("start_year")), "left")
+    only = F.when(F.col("found") == 1, F.col("movie")).alias("imdb_title_id")
+    return linked.select("tmdb_id", "imdb_id", F.coalesce("found", F.lit(0)).alias("candidates"), only)
+
+
 def field_profile(docs: DataFrame) -> DataFrame:
     """Which top-level fields occur with which JSON type, counted over objects.
 

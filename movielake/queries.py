@@ -373,6 +373,12 @@ def unmatched_tmdb_docs(spark: SparkSession, root: str) -> DataFrame:
     return documents.unmatched_documents(scan_documents(inputs.documents()), inputs.raw("title_basics"))
 
 
+def link_tmdb_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The movie meant by each TMDB document without a usable IMDb id, found by title and release year."""
+    inputs = Inputs(spark, root)
+    return documents.link_by_title(scan_documents(inputs.documents()), inputs.raw("title_basics"))
+
+
 # --- catalogue analytics -----------------------------------------------------------------
 
 
