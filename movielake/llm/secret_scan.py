@@ -10,15 +10,39 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: 16 or more characters of keys, with a digit among them, that don't go on before or after.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=.~-])(?=[A-Za-z_+/=.~-]*[0-9])[A-Za-z0-9_+/=.~-]{16,}"
+#: Names that call a value a credential.
+NAMES = r"(?i:api.?key|secret(?:.?key)?|token|passw(?:or)?d|passphrase|pwd|credentials?|auth(?:orization)?|private.?key|access.?key|bearer)"
+#: A name and the sign that gives it a value, also as ``"name":``, ``['name'] =`` or ``**name:**``; and the scheme before some values.
+ASSIGNED = NAMES + r"""["'`\])*\\]{0,3}[ \t]*+(?:=>|:=|=|:)(?:\*\*)?+[ \t]*+"""
+SCHEME = r"(?:(?i:basic|bearer|token) +)?+"
+#: A value without quotes ends at a blank, a quote, a tag or the next ``&name=``; marks that may also end a sentence count if more follows them.
+BARE = r"""[^\s"'`](?:[^\s"'`.,;:)\]}&<>]++|["'`](?=[A-Za-z0-9])|(?![&,;][A-Za-z_][A-Za-z0-9_.-]{0,40}[=:]|<[/A-Za-z!])[.,;:)\]}&<>]++(?=[^\s"'`]))*+"""
+#: 16 or more characters of keys, with a digit among them, that don't go on before or after and hold no credential's name with a value.
+LONG = (
+    r"(?<![A-Za-z0-9_+/.~-])(?=[A-Za-z_+/.~-]*+[0-9])(?=[A-Za-z0-9_+/.~-]{16})"
+    rf"(?![A-Za-z0-9_+/.~-]*?{ASSIGNED}[^\s])[A-Za-z0-9_+/.~-]++(?:={{1,2}}(?![A-Za-z0-9_+/=.~-]))?+"
+)
+
+
+def quoted(quote: str) -> str:
+    """Two groups: the opening quote with a scheme, and what stands on the line up to the closing quote."""
+    return rf"({quote}{SCHEME})((?!{quote})[^{quote}\\\r\n]*+(?:\\.[^{quote}\\\r\n]*+)*+)(?={quote})"
+
+
+#: Any value given to a credential's name, and long keys anywhere.  Groups 3, 5, 7, 9 and 10 are values, the others stand before them.
+CANDIDATE = rf"""({ASSIGNED})(?:{quoted('"')}|{quoted("'")}|{quoted("`")}|(["'`]?+{SCHEME})({BARE}))|({LONG})"""
+BEFORE_VALUE, VALUE = "$1$2$4$6$8", "$3$5$7$9$10"
 NEIGHBOUR_CHARS = 40
 REPLACEMENT = "[secret removed]"
 TREES, DEPTH, SEED = 30, 6, 23
 
 #: Names before a value that call it a credential, and names of harmless values that look alike.
-CREDENTIAL_NAMES = r"(?i)(api.?key|secret|token|passw(or)?d|pwd|credential|auth|private.?key|access.?key|bearer)[^A-Za-z0-9]{0,6}$"
+CREDENTIAL_NAMES = NAMES + r"[^A-Za-z0-9]{0,20}(?:(?i:basic|bearer|token) +)?$"
 HARMLESS_NAMES = r"(?i)(commit|revision|sha.?[0-9]*|md5|checksum|digest|hash|uuid|etag|version|build|file|path|url|see|example)[^A-Za-z0-9]{0,6}$"
+#: Values that stand for another: variables, templates, masks and literals of code.
+PLACEHOLDER = r"^(?:[$%#]?[{<(\[].*|\$[A-Z_]+|%[A-Z_]+%|[*xX.•_?-]+|(?i:none|null|nil|true|false|undefined|string|str|bytes|int|required|optional|changeme|redacted))$"
+#: Calls and look-ups in code.
+CODE = r"^[A-Za-z_][A-Za-z0-9_]*(?:(?:\.|->|::)[A-Za-z_][A-Za-z0-9_]*)*(?:[(\[].*|;)?$"
 #: Frequent parts of names in code and file paths.
 DICTIONARY = (
     "access account action admin agent archive array base blob build cache chart class client cloud code common config connect "
@@ -47,9 +71,21 @@ def features(value: Column, before: Column, after: Column) -> dict[str, Column]:
         "credential_name": before.rlike(CREDENTIAL_NAMES).cast("int"),
         "harmless_name": before.rlike(HARMLESS_NAMES).cast("int"),
         "quoted": (before.rlike("[\"'`]$") & after.rlike("^[\"'`]")).cast("int"),
+        "assigned": before.rlike(f"{ASSIGNED}[\"'`]?{SCHEME}$").cast("int"),
+        "placeholder": value.rlike(PLACEHOLDER).cast("int"),
+        "code": value.rlike(CODE).cast("int"),
+        "call": value.rlike(r"^[A-Za-z_][A-Za-z0-9_.]*[(\[]").cast("int"),
+        "blanks": F.regexp_count(value, F.lit(" ")) / size,
+        # Words after a value without quotes make it part of a sentence.
+        "goes_on": after.rlike(r"^[.,;:)]* +\S").cast("int"),
     }
 
 
+def pick(salt: str | int, *of: Column | str) -> Column:
+    """One of the values, by the row's id."""
+    return F.element_at(F.array(*(x if isinstance(x, Column) else F.lit(x) for x in of)), F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(of))).cast("int") + 1)
+
+
 def example_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
     """Labelled findings to start with, made up by rule: value, before, after, label (1: a real credential).
 
@@ -57,7 +93,6 @@ def example_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
     of checksums, and paths, identifiers, addresses, numbers and placeholders
     anywhere, are not.  Reviewed findings with these columns can replace them.
     """
-    pick = lambda salt, *of: F.element_at(F.array(*(x if isinstance(x, Column) else F.lit(x) for x in of)), F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(of))).cast("int") + 1)
     key = lambda salt: F.sha2(F.concat("id", F.lit(salt)), 256)
     coded = F.base64(F.unhex(key("b")))
     words = lambda salt: pick(salt, *DICTIONARY.split()[::3])
@@ -83,7 +118,61 @@ def example_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
         F.when((kind < 4) | (kind == 6), quote).otherwise(" ").alias("after"),
         (kind < 4).cast("double").alias("label"),
     )
-    return made.filter("length(value) >= 16")
+    return made.filter("length(value) >= 16").union(example_assignments(spark, rows))
+
+
+def example_assignments(spark: SparkSession, rows: int) -> DataFrame:
+    """Labelled values of any length and kind under credential names, made up by rule like the other findings.
+
+    Passwords, passphrases and keys are real; variables, calls, placeholders,
+    literals, counts and words of a sentence are not.
+    """
+    letters = lambda salt, size: F.substr(F.translate(F.sha2(F.concat("id", F.lit(salt)), 256), "0123456789", "ghiklmnoru"), F.lit(1), size)
+    size = lambda salt, least, most: (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(most - least + 1)) + least).cast("int")
+    number = lambda salt, least, most: F.substr(F.lpad(F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(10**12)).cast("string"), 12, "7"), F.lit(1), size(salt + "n", least, most))
+    word = lambda salt: pick(salt, *DICTIONARY.split())
+    mixed = F.regexp_replace(F.base64(F.unhex(F.sha2(F.concat("id", F.lit("mixed")), 256))), "[^A-Za-z0-9]", "")
+    sign = lambda salt: pick(salt, "!", "$", "#", "@", "%", "&", "*", "?", "^", "-", "_", "+")
+    real = pick(
+        "real",
+        F.concat(F.initcap(letters("a", size("a", 3, 8))), number("a", 1, 4), pick("end", "", sign("end"))),
+        F.concat(F.initcap(word("a")), number("b", 2, 4), pick("end", "", sign("end"))),
+        F.concat(letters("b", size("b", 2, 6)), sign("a"), F.substr(mixed, F.lit(1), size("c", 3, 8)), sign("b"), number("c", 1, 3)),
+        F.concat(F.initcap(letters("b", size("b", 2, 6))), number("d", 1, 1), letters("c", size("c", 1, 4)), number("e", 1, 1), letters("d", size("d", 1, 4)), number("f", 1, 1)),
+        F.substr(mixed, F.lit(1), size("d", 8, 40)),
+        F.substr(F.regexp_replace(mixed, "[0-9]", ""), F.lit(1), size("e", 10, 32)),
+        F.concat(letters("c", size("f", 3, 9)), sign("c"), letters("d", size("g", 3, 9))),
+        number("g", 6, 12),
+    )
+    # Letters alone are real in quotes or at a line's end.
+    plain = pick("plain", letters("e", size("h", 6, 14)), F.upper(letters("e", size("h", 8, 20))))
+    phrase = F.concat_ws(" ", *(letters(x, size(x, 3, 8)) for x in ("p", "q", "r", "s")))
+    harmless = pick(
+        "harmless",
+        word("b"),
+        F.concat(word("b"), pick("join", "_", ".", "-"), word("c")),
+        F.concat(word("b"), F.initcap(word("c")), pick("more", "", F.initcap(word("d")))),
+        F.concat(pick("call", "get", "os.environ", "config", letters("h", size("k", 3, 8))), pick("join", "_", "."), pick("called", word("b"), letters("i", size("l", 3, 8))), pick("open", "(", "[", "()", "(self")),
+        F.concat(pick("open", "${", "<", "{{", "{", "$("), pick("own", "", "your-", "MY_"), word("b"), pick("open", "}", ">", "}}", "}", ")")),
+        F.concat(F.lit("$"), F.upper(word("b"))),
+        pick("mask", "****", "********", "xxxxxxxx", "...", "-", "XXXX"),
+        pick("literal", "None", "null", "true", "false", "string", "str", "undefined", "required", "optional"),
+        number("h", 1, 4),
+        F.concat(pick("own", "your_", "my-", "the_"), word("b"), pick("join", "_", "-"), pick("here", "here", "key", "token")),
+        F.concat_ws(" ", F.initcap(word("b")), pick("your", "your", "the", "a new"), word("c"), word("d")),
+    )
+    sentence = pick("sentence", letters("f", size("i", 1, 10)), F.initcap(letters("f", size("i", 2, 10))), word("e"))
+    kind = F.pmod(F.xxhash64("id", F.lit("assigned")), F.lit(12))
+    quote, line_end = pick("quote", "\"", "'", ""), pick("line", "\n", "", "\r\n")
+    marks = F.when(kind == 6, pick("marks", "\"", "'")).when(kind == 7, "").when(kind == 11, "").otherwise(quote)
+    follows = F.when(marks != "", F.concat(marks, pick("next", "", "\n", ",", " ", ")", " and more"))).when(kind == 11, F.concat(pick("stop", "", ",", "."), F.lit(" "), letters("g", size("j", 2, 9)))).when(kind == 7, line_end)
+    name = pick("name", "api_key", "API_KEY", "apiKey", "SECRET_KEY", "token", "password", "Password", "DB_PASSWORD", "pwd", "\"password\"", "client_secret")
+    return spark.range(rows).select(
+        F.when(kind < 6, real).when(kind == 6, pick("phrase", phrase, plain)).when(kind == 7, plain).when(kind < 11, harmless).otherwise(sentence).alias("value"),
+        F.concat(name, pick("sign", " = ", ": ", "=", " => ", ":"), marks).alias("before"),
+        F.coalesce(follows, pick("next", line_end, F.concat(F.lit(" "), letters("g", size("j", 2, 9))))).alias("after"),
+        (kind < 8).cast("double").alias("label"),
+    )
 
 
 def fit(findings: DataFrame) -> PipelineModel:
@@ -101,14 +190,17 @@ def findings(docs: DataFrame, model: PipelineModel, threshold: float = 0.5) -> D
     copying the text.  Null and empty texts have none; repeated rows report each.
     """
     mark = "\x01"
-    parts = F.split(F.regexp_replace(F.replace("text", F.lit(mark), F.lit(" ")), CANDIDATE, f"{mark}$0{mark}"), mark)
+    parts = F.split(F.regexp_replace(F.replace("text", F.lit(mark), F.lit(" ")), CANDIDATE, f"{BEFORE_VALUE}{mark}{VALUE}{mark}"), mark)
     cut = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), parts.alias("parts")).filter(F.size("parts") > 1)
+    # Neighbours reach over other candidates, of which some are ordinary words.
+    ends = lambda i, *at: F.concat_ws("", *(F.right(F.get("parts", i * 2 + k), F.lit(NEIGHBOUR_CHARS)) for k in at))
+    begins = lambda i, *at: F.concat_ws("", *(F.left(F.get("parts", i * 2 + k), F.lit(NEIGHBOUR_CHARS)) for k in at))
     # Parts 0, 2, 4 ... are text, the others candidates.
     around = lambda i: F.struct(
         (i * 2 + 1).alias("part"),
         F.get("parts", i * 2 + 1).alias("value"),
-        F.right(F.get("parts", i * 2), F.lit(NEIGHBOUR_CHARS)).alias("before"),
-        F.left(F.get("parts", i * 2 + 2), F.lit(NEIGHBOUR_CHARS)).alias("after"),
+        F.right(ends(i, -2, -1, 0), F.lit(NEIGHBOUR_CHARS)).alias("before"),
+        F.left(begins(i, 2, 3, 4), F.lit(NEIGHBOUR_CHARS)).alias("after"),
         F.length(F.get("parts", i * 2)).cast("long").alias("gap"),
     )
     numbers = F.sequence(F.lit(0), F.expr("size(parts) div 2").cast("int") - 1)
@@ -124,13 +216,19 @@ def remove_secrets(docs: DataFrame, model: PipelineModel, threshold: float = 0.5
     """The documents with every credential replaced; n_chars, if there is one, follows the text.
 
     Findings are matched to documents by their text, so rows with a null or
-    repeated doc_id are cleaned like any other.
+    repeated doc_id are cleaned like any other.  Each is replaced at its place
+    only: a short password can be part of other words.
     """
     own, key = "credentials in this text", "hash of this text"  # names that no input has
-    found = findings(docs.select(F.xxhash64("text").alias("doc_id"), "text"), model, threshold)
-    values = found.groupBy(F.col("doc_id").alias(key)).agg(F.sort_array(F.collect_set("value"), asc=False).alias(own))
-    marked = docs.withColumn(key, F.xxhash64("text")).join(values, key, "left")
-    clean = F.aggregate(F.col(own), F.col("text"), lambda text, value: F.replace(text, value, F.lit(REPLACEMENT)))
+    digest = F.sha2("text", 256)
+    found = findings(docs.select(digest.alias("doc_id"), "text"), model, threshold)
+    places = found.groupBy(F.col("doc_id").alias(key)).agg(F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.length("value")).alias("end")))).alias(own))
+    marked = docs.withColumn(key, digest).join(places, key, "left")
+    # The text from the end of one credential to the start of the next.
+    end_before = lambda i: F.coalesce(F.get(own, i - 1)["end"], F.lit(0)).cast("int")
+    kept = F.transform(own, lambda place, i: F.substr("text", end_before(i) + 1, place["start"].cast("int") - end_before(i)))
+    rest = F.substr("text", F.element_at(own, -1)["end"].cast("int") + 1)
+    clean = F.array_join(F.concat(kept, F.array(rest)), REPLACEMENT)
     changed = marked.withColumn("text", F.when(F.col(own).isNull(), F.col("text")).otherwise(clean))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.when(F.col(own).isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
