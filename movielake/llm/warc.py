@@ -122,7 +122,7 @@ def archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -
 def locate(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
     """Where the records of captures (column key) lie: key, file, offset, length; unknown keys give no row.
 
-    Each task finds the block of a key by binary search in the directory, which
+    Each task finds the blocks of a key by binary search in the directory, which
     is smaller than the captures by the number of lines in a block.  Keys of one
     block then meet in one task, which reads the block once.
     """
@@ -134,9 +134,10 @@ def locate(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
         directory = ds.dataset(f"{path}/directory", filesystem=store, format="parquet").to_table().sort_by("key")
         first = directory["key"].to_pylist()
         for batch in batches:
-            at = [bisect_right(first, key) - 1 for key in batch["key"].to_pylist()]
-            known = [i for i, block in enumerate(at) if block >= 0]
-            blocks = directory.take([at[i] for i in known]).combine_chunks()
+            # Equal keys can begin in the block before the first that opens with them, and fill several.
+            at = [(i, block) for i, key in enumerate(batch["key"].to_pylist()) for block in range(max(0, bisect_left(first, key) - 1), bisect_right(first, key))]
+            known = [i for i, _ in at]
+            blocks = directory.take(pa.array([block for _, block in at], pa.int64())).combine_chunks()
             yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(known, pa.int64())), *(blocks[c].combine_chunks() for c in ("file", "offset", "length"))], ["key", "file", "offset", "length"])
 
     def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

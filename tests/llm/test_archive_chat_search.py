@@ -36,6 +36,18 @@ def test_archived_pages_come_back(spark):
     assert warc.locate(spark, folder, unknown).count() == 0
 
 
+def test_equal_keys_are_found_in_all_their_blocks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_LINES", 3)
+    ids = [None] * 11 + [1, 2, 2, 2, 2, 3] + [7] * 6 + [8]
+    pages = spark.createDataFrame([(i, "http://a.example.com/p", f"page {n}") for n, i in enumerate(ids)], "page_id long, url string, html string")
+    folder = fresh_folder(spark, "archive")
+    warc.archive(pages, folder)
+    assert spark.read.parquet(f"{folder}/directory").count() >= len(ids) / 3
+    keys = pages.select(warc.key_of(F.col("url"), F.col("page_id")).alias("key"))
+    found = warc.read_records(folder, warc.locate(spark, folder, keys)).collect()
+    assert Counter((r.page_id, bytes(r.payload)) for r in found) == Counter((i, f"page {n}".encode()) for n, i in enumerate(ids))
+
+
 def test_conversations_come_back(spark):
     texts = ["plain", "", None, "</turn>", "### user: hi", r"\### assistant: </turn> ok", "<\\/turn>", "a\\", "#", "x\n### assistant: y</turn>\n", ": "]
     rng = random.Random(2)
