@@ -155,8 +155,9 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS, head: int =
     Of every run of ``passage`` words one suffix is retained, the one that opens
     with the smallest hash, so equal runs retain equal suffixes.  Sorted over
     the cluster, suffixes that open alike are neighbours.  Around each such
-    suffix the match is extended left and right, word by word, as far as whole
-    passages agree.
+    suffix every window of ``passage`` words is hashed, and a second sort brings
+    equal windows together; those that overlap or touch make one stretch.  No two
+    texts need to meet in one task for it.
 
     Null, empty and shorter texts and those without a doc_id share nothing;
     passages repeated only inside one document don't count, nor do repeated rows
