@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from movielake.llm import line_rules, metric_search, packing, quality_model, secret_scan, simhash, suffix_dedup, warc, word_bpe
+from movielake.llm import byte_bpe, clusters, infill, line_rules, metric_search, packing, quality_model, secret_scan, simhash, suffix_dedup, warc, word_bpe
 from movielake.session import fresh_folder
 
 
@@ -77,3 +78,29 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     scored = quality_model.score(docs, quality_model.fit(docs, labels.filter(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its form and sizes, and digests of the example and of the text restored from it."""
+    examples = infill.transform(table(spark, folder, "documents"), seed="7:")
+    digests = [F.sha2("text", 256).alias("output_sha256"), F.sha2(infill.restored(), 256).alias("restored_sha256")]
+    return examples.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with the byte-level ranks for many languages and decoded again: number of ids, digests of ids and bytes."""
+    file = tokenizer(byte_bpe.RANKS_FILE)
+    decoded = byte_bpe.decode(byte_bpe.encode(table(spark, folder, "documents"), file), file)
+    joined = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(joined, 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, with its squared distance, the sums of these over the cluster and over all, and a digest of the centroid."""
+    assigned, centroids = clusters.cluster(table(spark, folder, "embeddings"), k=8, rounds=10, size=64, scale=1024, seed="3:")
+    digests = [(i, sha256(",".join(map(str, row)).encode()).hexdigest()) for i, row in enumerate(centroids.tolist())]
+    # One row for each centroid.
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    sums = sums.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    return assigned.join(F.broadcast(sums), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
