@@ -22,6 +22,7 @@ def spark():
         .appName("movielake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
