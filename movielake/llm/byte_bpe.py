@@ -34,8 +34,11 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 #: No part goes on from a visible character to a blank, so a text can be cut there.
 CUT = regex.compile(r"\S(?= )")
 
-#: Bytes in a leaf of the tree, characters split at a time, tokens in a leaf when decoding, and parts remembered.
-LEAF_BYTES, SPLIT_CHARS, LEAF_TOKENS, REMEMBERED = 8, 1 << 20, 4096, 200_000
+#: Bytes in a leaf of the tree, characters split at a time, and tokens in a leaf when decoding.
+LEAF_BYTES, SPLIT_CHARS, LEAF_TOKENS = 8, 1 << 20, 4096
+
+#: Parts, and leaves or windows of at most so many bytes, whose ids a task remembers; beyond that it starts afresh.
+REMEMBERED, SHORT_BYTES = 400_000, 16
 
 
 def fold[T](parts: list[T], join: Callable[[T, T], T]) -> T:
@@ -59,8 +62,23 @@ class TreeBpe:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
         self.known: dict[str, list[int]] = {}
+        self.short: dict[bytes, list[int]] = {}
+
+    def forget(self) -> None:
+        self.known.clear()
+        self.short.clear()
+
+    def encoded(self, data: bytes) -> list[int]:
+        """``merge`` of a leaf or window; short ones come up again and again."""
+        if len(data) > SHORT_BYTES:
+            return self.merge(data)
+        if data not in self.short:
+            self.short[data] = self.merge(data)
+        return self.short[data]
 
     def merge(self, data: bytes) -> list[int]:
         """Joins the two neighbours whose bytes have the lowest rank, the leftmost first, as long as there are any."""
@@ -88,7 +106,7 @@ class TreeBpe:
         """The encoding of two neighbours together."""
         back, ahead = 1, 1
         while True:
-            window = self.merge(b"".join(map(self.tokens.__getitem__, left[-back:] + right[:ahead])))
+            window = self.encoded(b"".join(map(self.tokens.__getitem__, left[-back:] + right[:ahead])))
             left_holds = back >= len(left) or window[0] == left[-back]
             right_holds = ahead >= len(right) or window[-1] == right[ahead - 1]
             if left_holds and right_holds:
@@ -100,12 +118,12 @@ class TreeBpe:
         data = text.encode()
         if data in self.ranks:
             return [self.ranks[data]]
-        return fold([self.merge(data[i : i + LEAF_BYTES]) for i in range(0, len(data), LEAF_BYTES)], self.join)
+        return fold([self.encoded(data[i : i + LEAF_BYTES]) for i in range(0, len(data), LEAF_BYTES)], self.join)
 
     def parts(self, found: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all parts, end to end, and the number of ids of each; equal parts are encoded once."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if max(len(self.known), len(self.short)) > REMEMBERED:
+            self.forget()
         coded = pa.array(found, pa.string()).dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         for text in distinct:
@@ -141,8 +159,8 @@ class TreeBpe:
         return lists(np.concatenate(ids), sizes)
 
     def bytes(self, ids: list[int]) -> bytes:
-        """The bytes that ids stand for; ids without a token have none."""
-        leaves = [b"".join(self.tokens.get(x, b"") for x in leaf) for leaf in batched(ids, LEAF_TOKENS)]
+        """The bytes that ids stand for."""
+        leaves = [b"".join(map(self.tokens.__getitem__, leaf)) for leaf in batched(ids, LEAF_TOKENS)]
         return fold(leaves or [b""], operator.add)
 
 
@@ -166,7 +184,7 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
         for batch in steps(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], bpe.texts(batch["text"])], ["doc_id", "ids"])
         # The worker may go on to tasks of another kind.
-        bpe.known.clear()
+        bpe.forget()
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, "doc_id long, ids array<int>")
 
@@ -179,7 +197,7 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                data = pa.array([bpe.bytes(ids.values.to_pylist() if ids.is_valid else []) for ids in part["ids"]], pa.binary())
+                data = pa.array([bpe.bytes(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in part["ids"]], pa.binary())
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], data], ["doc_id", "ids", "data"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, data binary")
