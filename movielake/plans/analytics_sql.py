@@ -325,3 +325,46 @@ FROM eligible e LEFT JOIN (
   SELECT imdb_id, max(revenue) AS revenue FROM latest_docs WHERE revenue > 0 GROUP BY imdb_id) r
   ON r.imdb_id = e.imdb_title_id
 GROUP BY e.start_year""")
+
+
+RELATED_MOVIES_SQL = _with(f"{_BASE},\n{MOVIE_CREDITS_CTE}", """, casts AS (SELECT DISTINCT tconst, nconst FROM movie_credits WHERE nconst IS NOT NULL),
+pairs AS (SELECT a.tconst AS imdb_title_id, b.tconst AS related_id, count(*) AS shared
+          FROM casts a JOIN casts b ON a.nconst = b.nconst AND a.tconst <> b.tconst GROUP BY ALL)
+SELECT imdb_title_id, CAST(row_number() OVER (PARTITION BY imdb_title_id ORDER BY shared DESC, related_id) AS INTEGER) AS rank, related_id, shared
+FROM pairs QUALIFY rank <= 10""")
+
+RATINGS_FACT_HISTORY_SQL = _with(f"""{lake_ctes()},
+all_readings AS (
+  SELECT DISTINCT update_id, tconst, averageRating, numVotes, observed_at, 0 AS live FROM rating_archive UNION ALL
+  SELECT DISTINCT update_id, tconst, averageRating, numVotes, observed_at, 1 AS live FROM rating_updates),
+last_year AS (SELECT year(max(observed_at)) AS y FROM all_readings),
+fact_years AS (
+  SELECT *, unnest(range(start_year, greatest(start_year, (SELECT y FROM last_year)) + 1)) AS year
+  FROM (SELECT *, row_number() OVER () AS n FROM ratings_fact)),
+standing AS (
+  SELECT f.n, f.year, max((r.observed_at, r.live, r.update_id, r.numVotes, r.averageRating)) AS best
+  FROM fact_years f JOIN all_readings r ON r.tconst = f.imdb_title_id AND r.averageRating IS NOT NULL
+   AND r.observed_at <= make_timestamp(f.year, 1, 1, 0, 0, 0) GROUP BY ALL)""", """
+SELECT f.imdb_title_id, f.title, f.region, f.language, f.start_year, f.imdb_total_votes, f.imdb_avg_rating, f.tmdb_total_votes,
+       f.tmdb_avg_rating, CAST(f.year AS INTEGER) AS year, s.best[4] AS votes_then, s.best[5] AS rating_then,
+       s.best[4] - p.best[4] AS votes_gained
+FROM fact_years f LEFT JOIN standing s ON s.n = f.n AND s.year = f.year
+LEFT JOIN standing p ON p.n = f.n AND p.year = f.year - 1 AND f.year > f.start_year""")
+
+MOVIE_PROFILES_SQL = _with(f"{_BASE_DOCS},\n{LATEST_DOCS_CTE},\n{BEST_RATING_CTE}", """, titles AS (
+  SELECT titleId, list({'ordering': ordering, 'title': title, 'region': region, 'language': language}
+                       ORDER BY ordering NULLS LAST, title NULLS LAST, region NULLS LAST, language NULLS LAST) AS titles
+  FROM t_title_akas GROUP BY titleId),
+people AS (SELECT DISTINCT nconst, primaryName FROM t_name_basics),
+credits AS (
+  SELECT tconst, list({'ordering': ordering, 'imdb_name_id': nconst, 'primary_name': primaryName, 'category': category, 'job': job, 'characters': characters}
+                      ORDER BY ordering NULLS LAST, nconst NULLS LAST, primaryName NULLS LAST, category NULLS LAST, job NULLS LAST, characters NULLS LAST) AS credits
+  FROM t_title_principals LEFT JOIN people USING (nconst) GROUP BY tconst),
+documents AS (
+  SELECT * FROM latest_docs QUALIFY row_number() OVER (PARTITION BY imdb_id ORDER BY landed_at DESC, file_name DESC, id) = 1)
+SELECT e.imdb_title_id, e.primary_title, e.original_title, e.start_year, e.runtime,
+       coalesce(list_filter(list_transform(string_split(e.genres, ','), lambda x: trim(x)), lambda x: x <> ''), []) AS genres,
+       r.averageRating AS imdb_avg_rating, r.numVotes AS imdb_total_votes, d.id AS tmdb_id, d.overview, d.release_date, d.revenue, d.budget,
+       coalesce(t.titles, []) AS titles, coalesce(c.credits, []) AS credits
+FROM eligible e LEFT JOIN best_rating r ON r.tconst = e.imdb_title_id LEFT JOIN documents d ON d.imdb_id = e.imdb_title_id
+LEFT JOIN titles t ON t.titleId = e.imdb_title_id LEFT JOIN credits c ON c.tconst = e.imdb_title_id""")

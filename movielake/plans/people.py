@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from movielake.functions.json import with_json_value
 from movielake.functions.dump import split_list, typed_column
+from movielake.operators.overlap import top_overlaps
 from movielake.plans.movies import eligible_movies
 from movielake.schemas import DUMP_COLUMNS
 from movielake.sources.dumps import raw_columns, typed
@@ -168,3 +169,10 @@ def orphan_credits(principals_raw: DataFrame, names_raw: DataFrame) -> DataFrame
     people = typed(names_raw, "name_basics", ["nconst"], distinct=False).where(F.col("nconst").isNotNull())
     missing = credits(principals_raw).join(people.distinct(), "nconst", "left_anti")
     return missing.select("tconst", "ordering", "nconst", "category")
+
+
+def related_movies(principals_raw: DataFrame, basics_raw: DataFrame, n: int = 10) -> DataFrame:
+    """For every eligible movie the ``n`` others that share the most people with it, in any category."""
+    cast = movie_credits(principals_raw, basics_raw).select(F.col("imdb_title_id").alias("item"), F.col("nconst").alias("member"))
+    found = top_overlaps(cast.where(F.col("member").isNotNull()).distinct(), n)
+    return found.select(F.col("item").alias("imdb_title_id"), "rank", F.col("other").alias("related_id"), "shared")

@@ -21,6 +21,8 @@ from movielake.plans import (
     movies,
     network,
     people,
+    profiles,
+    ratings,
     reports,
     trending,
     validation,
@@ -446,6 +448,13 @@ def rating_source_gap(spark: SparkSession, root: str) -> DataFrame:
     return catalog.rating_source_gap(inputs.raw("title_basics"), inputs.raw("title_ratings"), _latest(inputs))
 
 
+def movie_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One nested record per eligible movie, written as a table to be copied into a database."""
+    inputs = Inputs(spark, root)
+    dumps = [inputs.raw(t) for t in ("title_basics", "title_akas", "title_ratings", "title_principals", "name_basics")]
+    return _kept(spark, profiles.movie_profiles(*dumps, scan_documents(inputs.documents())), "profiles")
+
+
 # --- people and credits ---------------------------------------------------------------------
 
 
@@ -494,6 +503,12 @@ def character_names(spark: SparkSession, root: str) -> DataFrame:
     return people.character_names(Inputs(spark, root).raw("title_principals"))
 
 
+def related_movies(spark: SparkSession, root: str) -> DataFrame:
+    """The ten movies that share the most cast and crew with each eligible movie."""
+    inputs = Inputs(spark, root)
+    return people.related_movies(inputs.raw("title_principals"), inputs.raw("title_basics"))
+
+
 def orphan_credits(spark: SparkSession, root: str) -> DataFrame:
     """Credits naming a person missing from the people dump."""
     inputs = Inputs(spark, root)
@@ -531,6 +546,12 @@ def movies_ratings_refresh(spark: SparkSession, root: str, scope: Scope = DEFAUL
     return read_parquet_table(spark, f"{folder}/movies_ratings", REFRESH_SCHEMA)
 
 
+def ratings_fact_history(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
+    """The ratings fact with each title's votes and rating at the start of every year since its release."""
+    inputs = Inputs(spark, root)
+    return ratings.fact_by_year(movies_ratings(spark, root, scope), inputs.archive(), inputs.feed())
+
+
 def trending_titles_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per day, the ten titles that gained the most votes."""
     inputs = Inputs(spark, root)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from movielake.schemas import FEED_SCHEMA
 from movielake.sources.documents import read_document_folder, read_landed_documents
@@ -45,3 +46,8 @@ class Inputs:
 
     def feed(self) -> DataFrame:
         return self.spark.read.schema(FEED_SCHEMA).parquet(self.feed_path)
+
+    def archive(self) -> DataFrame:
+        """Readings of the years before the feed; they have no landing time."""
+        schema = T.StructType([field for field in FEED_SCHEMA if field.name != "landed_at"])
+        return self.spark.read.schema(schema).parquet(f"{self.root}/rating_archive.parquet")

@@ -17,6 +17,7 @@ INPUT_TABLES = [
     "name_basics",
     "tmdb_docs",
     "rating_updates",
+    "rating_archive",
 ]
 
 
@@ -40,6 +41,8 @@ def normal(value):
         if math.isnan(value):
             return "nan"
         return round(value, 9)
+    if isinstance(value, dict):
+        return tuple(normal(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(normal(v) for v in value)
     if isinstance(value, dt.datetime):
