@@ -107,17 +107,21 @@ def movies_titles_details(
         "title_akas",
         ["titleId", "ordering", "title", "region", "language", "isOriginalTitle"],
     )
-    docs = tmdb.select(F.col("imdb_id"), "overview", "release_date")
     joined = movies.join(akas, akas["titleId"] == movies["imdb_title_id"], "inner").where(
         scope.place_predicate(F.col("region"), F.col("start_year"))
     )
-    joined = left_join_split(joined, docs, "imdb_title_id", "imdb_id")
-    return joined.select(
+    return with_documents(joined.withColumnRenamed("isOriginalTitle", "is_original_title"), tmdb)
+
+
+def with_documents(details: DataFrame, tmdb: DataFrame) -> DataFrame:
+    """The details dimension from its titles: one row for each document of the movie, or one without."""
+    docs = tmdb.select("imdb_id", "overview", "release_date")
+    return left_join_split(details, docs, "imdb_title_id", "imdb_id").select(
         "imdb_title_id",
         "title",
         "original_title",
         "primary_title",
-        F.col("isOriginalTitle").alias("is_original_title"),
+        "is_original_title",
         "ordering",
         "genres",
         "language",

@@ -9,6 +9,11 @@ DataFrame does not depend on files that disappear.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +30,13 @@ from movielake.plans import (
     ratings,
     reports,
     trending,
+    upkeep,
     validation,
 )
 from movielake.schemas import (
     DUMP_COLUMNS,
+    LAKE_TABLE_ORDER,
     LATEST_SCHEMA,
-    REFRESH_SCHEMA,
 )
 from movielake.session import fresh_folder
 from movielake.sinks.tables import read_parquet_table, read_table, write_parquet, write_table
@@ -38,11 +44,16 @@ from movielake.sources.documents import scan_documents, staging_rows
 from movielake.sources.dumps import malformed_counts, raw_columns
 from movielake.sources.dumps import typed as typed_dump
 from movielake.sources.inputs import Inputs
-from movielake.streaming import feed, keep, merge
+from movielake.streaming import feed, keep
 
 DEFAULT = Scope()
 UNSCOPED = Scope.unscoped()
 
+#: When the first build of the refreshed lakes takes place.
+DAY = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+
+log = logging.getLogger(__name__)
+
 
 def _titles(inputs: Inputs, scope: Scope) -> DataFrame:
     return movies.movies_titles(inputs.raw("title_basics"), inputs.raw("title_akas"), scope)
@@ -159,22 +170,27 @@ def movies_crew_names(spark: SparkSession, root: str, scope: Scope = DEFAULT) ->
     return _written(spark, movies.movies_crew_names(Inputs(spark, root).raw("name_basics"), crew), "names", "movies_crew_names")
 
 
+def _each_year(load: Callable[[Scope], None], years: tuple[int, ...], region: str) -> None:
+    """Loads one year after the other; one without titles is left out, and at least one must have some."""
+    empty = []
+    for year in years:
+        try:
+            load(Scope(year=year, region=region))
+        except lake.EmptyTitlesError as error:
+            log.warning("%s not loaded: %s", year, error)
+            empty.append(year)
+    if len(empty) == len(years):
+        raise lake.EmptyTitlesError(f"no titles in {region} for any of {years}")
+
+
 def crew_names_refresh(spark: SparkSession, root: str, years: tuple[int, ...] = (2020, 2021), region: str = "US") -> DataFrame:
-    """The people dimension after loading one year after the other.
+    """The people dimension of one lake after loading one year after the other.
 
-    Each year adds the people its own credits name to those already there.  A
-    year without titles changes nothing, and neither does a year loaded again.
+    Each year adds the people its own credits name to those already there.
     """
-    people = None
-    for year in years:
-        scope = Scope(year=year, region=region)
-        if _titles(Inputs(spark, root), scope).isEmpty():
-            continue
-        new = movies_crew_names(spark, root, scope)
-        people = _written(spark, people.unionByName(new).distinct(), "names", "movies_crew_names") if people else new
-    if people is None:
-        raise lake.EmptyTitlesError(f"no titles in {region} for any of {years}")
-    return people
+    kept = upkeep.KeptLake(Inputs(spark, root), fresh_folder(spark, "lake"))
+    _each_year(kept.add_people, years, region)
+    return kept.read("movies_crew_names")
 
 
 # --- reports ---------------------------------------------------------------------
@@ -240,6 +256,28 @@ def build_lake(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFr
     return lake.build_lake(Inputs(spark, root), fresh_folder(spark, "lake"), scope).table_rows
 
 
+def lake_add_year(spark: SparkSession, root: str, years: tuple[int, ...] = (2020, 2021), region: str = "US") -> DataFrame:
+    """Load one year after the other into the same seven tables; rows per table afterwards."""
+    kept = upkeep.KeptLake(Inputs(spark, root), fresh_folder(spark, "lake"))
+    _each_year(kept.add_year, years, region)
+    rows = [kept.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name in LAKE_TABLE_ORDER]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def _built_before(spark: SparkSession, root: str, scope: Scope, day: dt.datetime) -> upkeep.KeptLake:
+    kept = upkeep.KeptLake(Inputs(spark, root), fresh_folder(spark, "lake"), live_ratings=True)
+    kept.add_year(scope, until=day)
+    return kept
+
+
+def lake_daily_refresh(spark: SparkSession, root: str, scope: Scope = DEFAULT, day: dt.datetime = DAY) -> DataFrame:
+    """Build the lake from what had landed before ``day``, take in the rest, and report what changed in each table."""
+    kept = _built_before(spark, root, scope, day)
+    before = kept.tables.parts()
+    kept.refresh(since=day)
+    return kept.tables.changes(before, kept.tables.parts()).where(F.col("table_name") != upkeep.FILES_TABLE)
+
+
 def quality_non_empty(spark: SparkSession, root: str) -> DataFrame:
     """Build the lake and report, per table, whether it has rows."""
     out = fresh_folder(spark, "lake")
@@ -537,13 +575,14 @@ def rating_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     return store.current()
 
 
-def movies_ratings_refresh(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:
-    inputs = Inputs(spark, root)
-    table = _ratings_table(spark, inputs).current()
-    fact = merge.refreshed_ratings_fact(_titles(inputs, scope), table, _tmdb(inputs))
-    folder = fresh_folder(spark, "refresh")
-    write_parquet(fact, f"{folder}/movies_ratings", ["region", "start_year"], replace_partitions_only=True)
-    return read_parquet_table(spark, f"{folder}/movies_ratings", REFRESH_SCHEMA)
+def movies_ratings_refresh(spark: SparkSession, root: str, scope: Scope = DEFAULT, day: dt.datetime = DAY) -> DataFrame:
+    """The ratings fact of a lake built before ``day``, brought up to date with the votes and documents landed since.
+
+    Only the regions and years of movies with news are written again, from the lake's own titles.
+    """
+    kept = _built_before(spark, root, scope, day)
+    kept.refresh(since=day)
+    return kept.read("movies_ratings")
 
 
 def ratings_fact_history(spark: SparkSession, root: str, scope: Scope = DEFAULT) -> DataFrame:

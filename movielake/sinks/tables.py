@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,17 @@ def current_version(spark: SparkSession, path: str) -> str:
     return complete[-1] if complete else path
 
 
+def arranged(df: DataFrame, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> DataFrameWriter:
+    """A writer of few, large files, each partition or key kept together unless it is very large."""
+    partition_by = partition_by or []
+    clustering = partition_by or sort_by or []
+    out = df.hint("rebalance", *clustering) if clustering else df.hint("rebalance")
+    if sort_by:
+        out = out.sortWithinPartitions(*sort_by)
+    writer = out.write.option("compression", "zstd")
+    return writer.partitionBy(*partition_by) if partition_by else writer
+
+
 def write_parquet(
     df: DataFrame,
     path: str,
@@ -60,14 +71,7 @@ def write_parquet(
     ``sort_by`` clusters rows by those columns: rows of one key go to the same
     task (a very large key is split) and each file is sorted by them.
     """
-    partition_by = partition_by or []
-    clustering = partition_by or sort_by or []
-    out = df.hint("rebalance", *clustering) if clustering else df.hint("rebalance")
-    if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
-    writer = out.write.mode("overwrite").option("compression", "zstd")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    writer = arranged(df, partition_by, sort_by).mode("overwrite")
     versions = _versions(df.sparkSession, path)
     if replace_partitions_only and any(done for _, done in versions):
         writer.option("partitionOverwriteMode", "dynamic").parquet(current_version(df.sparkSession, path))
