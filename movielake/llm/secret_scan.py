@@ -29,9 +29,12 @@ def quoted(quote: str) -> str:
     return rf"({quote}{SCHEME})((?!{quote})[^{quote}\\\r\n]*+(?:\\.[^{quote}\\\r\n]*+)*+)(?={quote})"
 
 
-#: Any value given to a credential's name, and long keys anywhere.  Groups 3, 5, 7, 9 and 10 are values, the others stand before them.
-CANDIDATE = rf"""({ASSIGNED})(?:{quoted('"')}|{quoted("'")}|{quoted("`")}|(["'`]?+{SCHEME})({BARE}))|({LONG})"""
-BEFORE_VALUE, VALUE = "$1$2$4$6$8", "$3$5$7$9$10"
+#: The password in an address, and the lines of a private key: each two groups, what stands before and the value.
+IN_ADDRESS = r"""(://[^\s/:@"'<>]{0,60}:)([^\s/@"'<>]{1,200})(?=@)"""
+KEY_BLOCK = r"(-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----)([A-Za-z0-9+/=\s\\]++)(?=-----END)"
+#: Any value given to a credential's name, private keys, passwords in addresses, and long keys anywhere.
+CANDIDATE = rf"""({ASSIGNED})(?!["'`]?+-----BEGIN)(?:{quoted('"')}|{quoted("'")}|{quoted("`")}|(["'`]?+{SCHEME})({BARE}))|{KEY_BLOCK}|{IN_ADDRESS}|({LONG})"""
+BEFORE_VALUE, VALUE = "$1$2$4$6$8$10$12", "$3$5$7$9$11$13$14"
 NEIGHBOUR_CHARS = 40
 REPLACEMENT = "[secret removed]"
 TREES, DEPTH, SEED = 30, 6, 23
@@ -39,6 +42,8 @@ TREES, DEPTH, SEED = 30, 6, 23
 #: Names before a value that call it a credential, and names of harmless values that look alike.
 CREDENTIAL_NAMES = NAMES + r"[^A-Za-z0-9]{0,20}(?:(?i:basic|bearer|token) +)?$"
 HARMLESS_NAMES = r"(?i)(commit|revision|sha.?[0-9]*|md5|checksum|digest|hash|uuid|etag|version|build|file|path|url|see|example)[^A-Za-z0-9]{0,6}$"
+#: How the keys of well-known services begin, and signed web tokens.
+ISSUED = r"^(?:gh[opsur]_|github_pat_|glpat-|xox[abeoprs]-|AKIA|ASIA|AIza|sk-|[prs]k_(?:live|test)_|npm_|pypi-|hf_|SG\.|eyJ[A-Za-z0-9_-]+\.)"
 #: Values that stand for another: variables, templates, masks and literals of code.
 PLACEHOLDER = r"^(?:[$%#]?[{<(\[].*|\$[A-Z_]+|%[A-Z_]+%|[*xX.•_?-]+|(?i:none|null|nil|true|false|undefined|string|str|bytes|int|required|optional|changeme|redacted))$"
 #: Calls and look-ups in code.
@@ -72,6 +77,11 @@ def features(value: Column, before: Column, after: Column) -> dict[str, Column]:
         "harmless_name": before.rlike(HARMLESS_NAMES).cast("int"),
         "quoted": (before.rlike("[\"'`]$") & after.rlike("^[\"'`]")).cast("int"),
         "assigned": before.rlike(f"{ASSIGNED}[\"'`]?{SCHEME}$").cast("int"),
+        "issued": value.rlike(ISSUED).cast("int"),
+        "in_address": (before.rlike(r"://[^\s/:@]*:$") & after.startswith("@")).cast("int"),
+        "key_block": before.rlike("PRIVATE KEY-----$").cast("int"),
+        # Instead of a key: words that say so, or one character over and over.
+        "stand_in": value.rlike(r"(?i)x{5}|\*{3}|\.{3}|your|example|^<?(?:pass(?:word)?|pwd|secret|token)>?$|^[$%{<]").cast("int"),
         "placeholder": value.rlike(PLACEHOLDER).cast("int"),
         "code": value.rlike(CODE).cast("int"),
         "call": value.rlike(r"^[A-Za-z_][A-Za-z0-9_.]*[(\[]").cast("int"),
@@ -118,7 +128,35 @@ def example_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
         F.when((kind < 4) | (kind == 6), quote).otherwise(" ").alias("after"),
         (kind < 4).cast("double").alias("label"),
     )
-    return made.filter("length(value) >= 16").union(example_assignments(spark, rows))
+    return made.filter("length(value) >= 16").union(example_assignments(spark, rows)).union(example_keys(spark, rows // 2))
+
+
+def example_keys(spark: SparkSession, rows: int) -> DataFrame:
+    """Labelled keys that need no name, made up by rule like the other findings.
+
+    Keys with the beginnings of well-known services, signed web tokens, private
+    keys and passwords in addresses are real; stand-ins in their places are not,
+    and neither are checksums and ids in the same sentences.
+    """
+    digest = lambda salt: F.sha2(F.concat("id", F.lit(salt)), 256)
+    coded = lambda salt, size: F.substr(F.translate(F.base64(F.unhex(F.concat(digest(salt), digest(salt + "2")))), "+/=", "aZ7"), F.lit(1), F.lit(size))
+    token = F.concat(F.lit("eyJ"), coded("a", 30), F.lit(".eyJ"), coded("b", 50), F.lit("."), coded("c", 43))
+    lead = pick("lead", "ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "AIza", "sk-", "sk_live_", "npm_", "hf_")
+    amazon = F.concat(pick("amazon", "AKIA", "ASIA"), F.upper(F.substr(digest("d"), F.lit(1), F.lit(16))))
+    prose = pick("prose", " and ", " of the ", ". ", ", ", "\n", "key is ", "Use ", "= ", "(", "\"", "id: ")
+    follows = pick("follows", " ", "\n", ". ", ")", "\"", "", " to ")
+    address = F.concat(pick("scheme", "db", "https", "redis", "ftp"), F.lit("://"), pick("user", "admin", "app", "", "root"), F.lit(":"))
+    block = F.concat(F.lit("-----BEGIN "), pick("sort", "", "RSA ", "EC "), F.lit("PRIVATE KEY-----"))
+    short = F.concat(F.substr(digest("e"), F.lit(1), (F.pmod("id", F.lit(9)) + 3).cast("int")), pick("mark", "", "!", "$", "-", "K"), coded("f", 4))
+    stand_in = pick("stand_in", "password", "pass", "<password>", "${PASSWORD}", "****", "xxxxxxxx", "your_password")
+    kind = F.pmod(F.xxhash64("id", F.lit("keys")), F.lit(12))
+    return spark.range(rows).select(
+        F.when(kind < 3, F.concat(lead, coded("g", 36))).when(kind == 3, amazon).when(kind == 4, token).when(kind == 5, F.concat(F.lit("\n"), coded("h", 64), F.lit("\n"), coded("i", 64), F.lit("\n")))
+        .when(kind < 8, short).when(kind == 8, stand_in).when(kind == 9, F.concat(lead, pick("mask", "xxxxxxxxxxxxxxxx1", "your_token_here_1", "EXAMPLE_EXAMPLE_1"))).otherwise(F.substr(digest("j"), F.lit(1), pick("size", 32, 40, 64))).alias("value"),
+        F.when(kind == 5, block).when((kind > 5) & (kind < 9), address).otherwise(prose).alias("before"),
+        F.when(kind == 5, F.lit("-----END ")).when((kind > 5) & (kind < 9), F.concat(F.lit("@"), pick("host", "localhost", "db.internal", "10.0.0.1"))).otherwise(follows).alias("after"),
+        (kind < 8).cast("double").alias("label"),
+    )
 
 
 def example_assignments(spark: SparkSession, rows: int) -> DataFrame:
@@ -187,7 +225,8 @@ def findings(docs: DataFrame, model: PipelineModel, threshold: float = 0.5) -> D
     """One row for each credential: doc_id, start (characters before it), value, before, after, score.
 
     Every text is cut at its candidates, which gives each its neighbours without
-    copying the text.  Null and empty texts have none; repeated rows report each.
+    copying the text, however long it is.  Null and empty texts have none;
+    repeated rows report each; no documents give no rows.
     """
     mark = "\x01"
     parts = F.split(F.regexp_replace(F.replace("text", F.lit(mark), F.lit(" ")), CANDIDATE, f"{BEFORE_VALUE}{mark}{VALUE}{mark}"), mark)
