@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from movielake.llm.batches import steps
-from movielake.llm.words import _BYTE_VALUES, SPACE, _runs, mix, text_bytes, window_hashes, word_hashes, word_places
+from movielake.llm.words import SPACE, apart_hashes, mix, text_bytes, window_hashes, word_hashes, word_places
 
 MIN_WORDS, MAX_REPEATED_PERCENT, MIN_CONTENT_SHARE = 50, 50, 0.5
 #: Most labelled documents that the field is fitted on; those with the smallest hash of their id are taken.
 FIT_DOCUMENTS = 4_000
+#: Most lines of each of these that count for the fit, from the middle of longer ones.
+FIT_LINES = 500
 
 SYMBOL, UPPER, DIGIT, STOP = (np.isin(np.arange(256), list(x)) for x in (b"#*$%&|<>", bytes(range(65, 91)), b"0123456789", b".?!:"))
 CONTINUED = (np.arange(256) & 0xC0) == 0x80
@@ -72,7 +74,7 @@ def lines_of(texts: pa.Array) -> Lines:
     words = np.searchsorted(word_starts, ends) - np.searchsorted(word_starts, starts)
     symbols = count(SYMBOL[data])
     of_text = mix(np.arange(n, dtype=np.uint64) + np.uint64(1))
-    repeated, _ = first_of_equal(_runs("byte", _BYTE_VALUES[data], starts, ends) ^ of_text[text])
+    repeated, _ = first_of_equal(apart_hashes(data, starts, ends) ^ of_text[text])
     repeated &= words > 0
 
     word_text = np.repeat(np.arange(n), n_words)
@@ -120,20 +122,34 @@ def decode(lines: Lines, n: int, field: Field) -> np.ndarray:
     return states
 
 
-def fit_field(features: list[np.ndarray], labels: np.ndarray, rounds: int = 150) -> Field:
-    """Fits the field to documents whose lines all carry the document's label, by gradient ascent on the likelihood."""
+def with_joined(features: list[np.ndarray], labels: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Lines and line states to learn from: documents whose lines all have the document's label, and such documents joined.
+
+    A good document and a bad one, one after the other, show the field where
+    content and boilerplate meet.
+    """
+    states = [np.full(len(f), label) for f, label in zip(features, labels, strict=True)]
+    pairs = list(zip(np.flatnonzero(labels == 1), np.flatnonzero(labels == 0), strict=False))
+    pairs = [pair[:: 1 if i % 2 else -1] for i, pair in enumerate(pairs)]
+    join = lambda parts: [np.concatenate([parts[i] for i in pair]) for pair in pairs]
+    return features + join(features), states + join(states)
+
+
+def fit_field(features: list[np.ndarray], states: list[np.ndarray], rounds: int = 150) -> Field:
+    """Fits the field to documents with a state for every line, by gradient ascent on the likelihood."""
     width = features[0].shape[1] if features else N_FEATURES
     w, steps_ = np.zeros(width), np.zeros((2, 2))
     if not features:
         return Field(w, steps_)
     order = np.argsort([-len(f) for f in features], kind="stable")
-    features, labels = [features[i] for i in order], labels[order]
+    features = [features[i] for i in order]
     sizes = np.array([len(f) for f in features])
     flat, text = np.concatenate(features), np.repeat(np.arange(len(sizes)), sizes)
-    first, y = np.cumsum(sizes) - sizes, labels[text]
+    first, y = np.cumsum(sizes) - sizes, np.concatenate([states[i] for i in order])
+    inner = np.flatnonzero(np.diff(text) == 0)
     open_texts = [int((sizes > at).sum()) for at in range(sizes[0])]
     true_w = (flat * y[:, None]).sum(0)
-    true_steps = np.diag([float(((sizes - 1) * (labels == s)).sum()) for s in (0, 1)])
+    true_steps = np.bincount(2 * y[inner] + y[inner + 1], minlength=4).reshape(2, 2).astype(float)
     moment, second = np.zeros(width + 4), np.zeros(width + 4)
     for step in range(1, rounds + 1):
         emit = np.stack([np.zeros(len(flat)), flat @ w], axis=1)
@@ -145,7 +161,6 @@ def fit_field(features: list[np.ndarray], labels: np.ndarray, rounds: int = 150)
             row = first[: open_texts[at]] + at
             back[row - 1] = np.logaddexp.reduce(steps_ + (emit[row] + back[row])[:, None, :], axis=2)
         total = np.logaddexp.reduce(ahead[first + sizes - 1], axis=1)[text]
-        inner = np.flatnonzero(np.diff(text) == 0)
         pairs = np.exp(ahead[inner][:, :, None] + steps_ + (emit[inner + 1] + back[inner + 1])[:, None, :] - total[inner][:, None, None])
         content = np.exp(ahead[:, 1] + back[:, 1] - total)
         gradient = np.concatenate([true_w - content @ flat, (true_steps - pairs.sum(0)).ravel()]) / len(flat) - 1e-4 * np.concatenate([w, steps_.ravel()])
@@ -164,11 +179,14 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> Field:
         for batch in steps(batches, "text"):
             lines = lines_of(batch["text"])
             cuts = np.searchsorted(lines.text, np.arange(batch.num_rows + 1))
-            rows = [lines.features[a:b].astype("<f4").tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            over = np.maximum(np.diff(cuts) - FIT_LINES, 0)
+            begins, ends = cuts[:-1] + over // 2, cuts[1:] - (over + 1) // 2
+            rows = [lines.features[a:b].astype("<f4").tobytes() for a, b in zip(begins, ends, strict=True)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["quality"].cast(pa.int32()), pa.array(rows, pa.binary())], ["doc_id", "quality", "features"])
 
     rows = sample.mapInArrow(run, "doc_id long, quality int, features binary").orderBy("doc_id").collect()
-    return fit_field([np.frombuffer(r.features, "<f4").reshape(-1, N_FEATURES).astype(float) for r in rows], np.array([r.quality for r in rows], np.int64))
+    features = [np.frombuffer(r.features, "<f4").reshape(-1, N_FEATURES).astype(float) for r in rows]
+    return fit_field(*with_joined(features, np.array([r.quality for r in rows], np.int64)))
 
 
 def verdicts(texts: pa.Array, field: Field) -> dict[str, np.ndarray]:

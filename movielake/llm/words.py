@@ -13,21 +13,20 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = {"byte": 0x9E3779B97F4A7C15, "word": 0xD1342543DE82EF95}
-_POWERS: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+_BASE = 0xD1342543DE82EF95
+_POWERS: list[np.ndarray] = []
 
 
-def _powers(kind: str, n: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers(n: int) -> list[np.ndarray]:
     """The first n powers of an odd base and of its inverse, modulo 2^64."""
-    if kind not in _POWERS or len(_POWERS[kind][0]) < n:
+    if not _POWERS or len(_POWERS[0]) < n:
         size = max(1 << 16, n + n // 4)
-        both = []
-        for base in (_BASE[kind], pow(_BASE[kind], -1, 1 << 64)):
+        _POWERS.clear()
+        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
             powers = np.full(size, base, np.uint64)
             powers[0] = 1
-            both.append(np.multiply.accumulate(powers))
-        _POWERS[kind] = (both[0], both[1])
-    return _POWERS[kind]
+            _POWERS.append(np.multiply.accumulate(powers))
+    return _POWERS
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -37,12 +36,18 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _runs(kind: str, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of ``values[start:end]`` for each run, equal for equal runs."""
-    up, down = _powers(kind, len(values) + 1)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+def apart_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of ``data[start:end]`` for each of some runs in order that don't overlap, equal for equal runs.
+
+    Every byte is mixed with its place in the run, so no pattern of bytes makes
+    hashes meet more often than by chance.
+    """
+    sizes = np.diff(starts, append=len(data)) if len(starts) else starts
+    begin = starts[0] if len(starts) else len(data)
+    places = (np.arange(begin, len(data)) - np.repeat(starts, sizes)).astype(np.uint64)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(mix(_BYTE_VALUES[data[begin:]] + places * np.uint64(_BASE)), out=sums[begin + 1 :])
+    return mix(sums[ends] - sums[starts] + (ends - starts).astype(np.uint64))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,10 +72,13 @@ def word_places(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return _runs("byte", _BYTE_VALUES[data], starts, ends)
+    return apart_hashes(data, starts, ends)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A hash of every ``size`` neighbouring words, by the place of the first."""
+    up, down = _powers(len(words) + 1)
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[: len(words)], out=sums[1:])
     starts = np.arange(max(0, len(words) - size + 1))
-    return _runs("word", words, starts, starts + size)
+    return mix((sums[starts + size] - sums[starts]) * down[starts])
