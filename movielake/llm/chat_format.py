@@ -30,6 +30,7 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
 
     Turns are sorted by turn, then role, then text; repeated rows are turns of
     their own.  Null roles and texts are empty ones, a null turn comes first.
+    Roles and texts may have any length; no turns give no conversations.
     """
     text = lambda name: F.coalesce(F.col(name), F.lit(""))
     rows = turns.select("conv_id", F.struct("turn", text("role").alias("role"), text("text").alias("text")).alias("row"))
@@ -51,8 +52,8 @@ def read_turns(formatted: Column) -> Column:
     """The turns (role, text) of a formatted conversation, in order."""
 
     def of_block(block: Column) -> Column:
-        # The first colon without a backslash before it ends the role.
-        role = F.regexp_extract(block, r"(?s)^((?:[^\\:]|\\.)*): ", 1)
+        # The first colon without a backslash before it ends the role; pairs of a backslash and what it guards are hidden first.
+        role = F.substr(block, F.lit(1), F.instr(F.regexp_replace(block, r"(?s)\\.", "__"), ":") - 1)
         texts = F.split(F.substr(block, F.length(role) + 3), END)
         return F.transform(F.slice(texts, 1, F.size(texts) - 1), lambda text: F.struct(unescaped(role).alias("role"), unescaped(text).alias("text")))
 

@@ -90,7 +90,8 @@ def top_matches(vectors: DataFrame, is_query: F.Column, k: int = 5, scale: int =
     meets each tree in a task of its own, and the best of all trees are merged.
 
     Null vectors, those with a null or non-finite component and those without an
-    id take no part.  Repeated rows are one query, but candidates each.  Shorter vectors count as filled up with zeros.  Fewer candidates than ``k``
+    id take no part.  Repeated rows are one query, but candidates each; of different
+    vectors under one id the greatest (by component) is the query.  Shorter vectors count as filled up with zeros.  Fewer candidates than ``k``
     give fewer rows.  Scores are exact up to 2^53.
     """
     usable = vectors.select("vec_id", whole_numbers("embedding", scale).alias("v"), is_query.alias("is_query")).filter("vec_id is not null and v is not null")
@@ -99,7 +100,7 @@ def top_matches(vectors: DataFrame, is_query: F.Column, k: int = 5, scale: int =
     deal = lambda n: F.pmod(F.xxhash64("vec_id", "v"), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
     candidates = usable.select("vec_id", "v", deal(trees).alias("tree"), every(blocks).alias("block"))
-    asked = usable.filter("is_query").distinct().select("vec_id", "v", deal(blocks).alias("block"), every(trees).alias("tree"))
+    asked = usable.filter("is_query").groupBy("vec_id").agg(F.max("v").alias("v")).select("vec_id", "v", deal(blocks).alias("block"), every(trees).alias("tree"))
 
     def matrix(rows: pa.Table, width: int) -> np.ndarray:
         lists = rows["v"].combine_chunks()

@@ -21,6 +21,16 @@ REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PLACE = "file string, offset long, length long"
 
 
+def pyarrow_uri(folder: str) -> str:
+    """A folder under the name that pyarrow has for its store: Hadoop says ``s3a`` for what is ``s3`` there."""
+    return re.sub(r"^s3[an]://", "s3://", folder)
+
+
+def opened(folder: str) -> tuple[fs.FileSystem, str]:
+    """The store that a folder lies in, and its path there."""
+    return fs.FileSystem.from_uri(pyarrow_uri(folder))
+
+
 def url_key(url: Column) -> Column:
     """A URL with its host reversed, so that pages of a site and its subdomains sort together: ``com,example,www)/page``."""
     url = F.coalesce(url, F.lit(""))
@@ -64,7 +74,8 @@ def archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -
     Each record is a gzip member of its own.  Of equal payloads of 100 bytes or
     more, the page with the smallest id is stored and the others refer to it.
     A null html is an empty payload; a null url is ``about:blank``; a page without
-    an id is stored in full.  Repeated rows have a record each.
+    an id is stored in full.  Repeated rows have a record each.  A page is held in
+    memory whole, and no pages give an archive without records.
 
     The index has one line for each capture, sorted, in compressed blocks; the
     directory has the first key of each block and where it lies.
@@ -76,7 +87,7 @@ def archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -
 
     def write_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A name of its own for each attempt: a lost task leaves a file that no index line names.
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = opened(folder)
         name, at = f"{uuid.uuid4().hex}.warc.gz", 0
         out = None
         for batch in batches:
@@ -94,7 +105,7 @@ def archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -
             out.close()
 
     def write_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = opened(folder)
         rows = (row for batch in batches for row in batch.to_pylist())
         name, at, first, places = f"{uuid.uuid4().hex}.index", 0, [], []
         out = None
@@ -111,7 +122,7 @@ def archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -
             yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(files), pa.array(offsets, pa.int64()), pa.array(lengths, pa.int64())], ["key", "file", "offset", "length"])
 
     spark = pages.sparkSession
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = opened(folder)
     store.create_dir(path, recursive=True)
     keyed = marked.select(key_of(F.col("url"), F.col("page_id")).alias("key"), "page_id", "url", "html", "digest", "refers_to")
     keyed.mapInArrow(write_records, f"key string, {PLACE}").write.parquet(f"{folder}/captures")
@@ -130,7 +141,7 @@ def locate(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
     def find_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow.dataset as ds
 
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = opened(folder)
         directory = ds.dataset(f"{path}/directory", filesystem=store, format="parquet").to_table().sort_by("key")
         first = directory["key"].to_pylist()
         for batch in batches:
@@ -141,7 +152,7 @@ def locate(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(known, pa.int64())), *(blocks[c].combine_chunks() for c in ("file", "offset", "length"))], ["key", "file", "offset", "length"])
 
     def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = opened(folder)
         now, lines = None, []
         for batch in batches:
             found = []
@@ -170,7 +181,7 @@ def read_records(folder: str, places: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = opened(folder)
         name = file = None
         for batch in batches:
             rows = []

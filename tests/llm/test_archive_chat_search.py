@@ -36,6 +36,28 @@ def test_archived_pages_come_back(spark):
     assert warc.locate(spark, folder, unknown).count() == 0
 
 
+def test_folders_of_object_stores_are_known_to_pyarrow():
+    names = ["s3a://bucket/archive", "s3n://bucket/archive", "s3://bucket/s3a://x", "file:///tmp/x", "hdfs://host/x"]
+    assert [warc.pyarrow_uri(name) for name in names] == ["s3://bucket/archive", "s3://bucket/archive", *names[2:]]
+
+
+def test_empty_tables_give_no_rows(spark):
+    folder = fresh_folder(spark, "archive")
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.archive(pages, folder)
+    assert warc.read_records(folder, warc.locate(spark, folder, pages.select(warc.key_of(F.col("url"), F.col("page_id")).alias("key")))).count() == 0
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat_format.digests(chat_format.format_conversations(turns)).count() == 0
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert metric_search.top_matches(vectors, F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_very_long_roles_and_texts_come_back(spark):
+    rows = [(1, 0, "x" * 100_000, "text"), (1, 1, ":\\# " * 30_000, "\\### " * 50_000)]
+    done = chat_format.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert [tuple(t) for t in done.select(chat_format.read_turns(F.col("formatted")).alias("turns")).first().turns] == [row[2:] for row in rows]
+
+
 def test_equal_keys_are_found_in_all_their_blocks(spark, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK_LINES", 3)
     ids = [None] * 11 + [1, 2, 2, 2, 2, 3] + [7] * 6 + [8]
@@ -77,3 +99,9 @@ def test_vector_search_is_exact(spark):
         best = sorted((-score(whole[q], v), i) for i, v in [*whole.items(), (50, whole[50])] if i != q)[:5]
         assert found.pop(q) == {k: (i, -s) for k, (s, i) in enumerate(best, 1)}
     assert not found
+
+
+def test_one_query_for_each_id(spark):
+    rows = spark.createDataFrame([(50, [1.0, 0.0]), (50, [0.0, 2.0]), (1, [1.0, 0.0]), (2, [3.0, 0.0])], "vec_id long, embedding array<double>")
+    found = metric_search.top_matches(rows, F.col("vec_id") == 50, k=2, scale=1).collect()
+    assert [(r["rank"], r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 2, 3), (2, 1, 1)]
