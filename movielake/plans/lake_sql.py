@@ -182,6 +182,7 @@ TITLES_BY_YEAR_SQL = _with(lake_ctes(2021, None), "SELECT * FROM titles")
 TMDB_MOVIES_SQL = _with(DOCUMENT_CTES.strip(), "SELECT * FROM tmdb")
 MOVIES_TITLES_DETAILS_SQL = _with(_SCOPED, "SELECT * FROM details")
 DETAILS_UNSCOPED_SQL = _with(_UNSCOPED, "SELECT * FROM details")
+DETAILS_BY_LANGUAGE_SQL = _with(_UNSCOPED, "SELECT * FROM details WHERE language = 'en'")
 MOVIES_RATINGS_SQL = _with(_SCOPED, "SELECT * FROM ratings_fact")
 MOVIES_FINANCES_SQL = _with(_SCOPED, "SELECT * FROM finances_fact")
 MOVIES_PRINCIPAL_CREW_SQL = _with(_SCOPED, "SELECT * FROM crew")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from movielake.config import Scope
 from movielake.functions.dump import NULL_TOKENS
 from movielake.operators.joins import left_join_split
+from movielake.session import shared_folder
 from movielake.sources.dumps import typed
 
 # Basics columns under their lake names.
@@ -110,7 +111,9 @@ def movies_titles_details(
     joined = movies.join(akas, akas["titleId"] == movies["imdb_title_id"], "inner").where(
         scope.place_predicate(F.col("region"), F.col("start_year"))
     )
-    return with_documents(joined.withColumnRenamed("isOriginalTitle", "is_original_title"), tmdb)
+    # The join with documents reads its left side twice.
+    shared_folder(joined.sparkSession)
+    return with_documents(joined.withColumnRenamed("isOriginalTitle", "is_original_title").checkpoint(), tmdb)
 
 
 def with_documents(details: DataFrame, tmdb: DataFrame) -> DataFrame:
