@@ -368,3 +368,24 @@ SELECT e.imdb_title_id, e.primary_title, e.original_title, e.start_year, e.runti
        coalesce(t.titles, []) AS titles, coalesce(c.credits, []) AS credits
 FROM eligible e LEFT JOIN best_rating r ON r.tconst = e.imdb_title_id LEFT JOIN documents d ON d.imdb_id = e.imdb_title_id
 LEFT JOIN titles t ON t.titleId = e.imdb_title_id LEFT JOIN credits c ON c.tconst = e.imdb_title_id""")
+
+
+ANNUAL_AWARDS_SQL = _with(f"""{lake_ctes(year=None)},
+all_readings AS (
+  SELECT tconst, observed_at, 0 AS live, update_id, numVotes, averageRating FROM rating_archive UNION
+  SELECT tconst, observed_at, 1 AS live, update_id, numVotes, averageRating FROM rating_updates),
+results AS (
+  SELECT m.start_year, m.imdb_title_id, arg_max({{'votes': r.numVotes, 'rating': r.averageRating}}, (r.observed_at, r.live, r.update_id)) AS best
+  FROM (SELECT DISTINCT imdb_title_id, start_year FROM titles) m JOIN all_readings r ON r.tconst = m.imdb_title_id
+  WHERE r.observed_at <= make_timestamp(m.start_year + 1, 1, 1, 0, 0, 0) GROUP BY ALL),
+winners AS (
+  SELECT start_year, CAST(row_number() OVER (PARTITION BY start_year ORDER BY best.votes DESC, imdb_title_id) AS INTEGER) AS rank,
+         imdb_title_id, best.votes AS votes, best.rating AS rating FROM results QUALIFY rank <= 10),
+names AS (SELECT DISTINCT nconst, primaryName FROM t_name_basics),
+crew_of AS (
+  SELECT tconst, list({{'category': category, 'imdb_name_id': nconst, 'primary_name': primaryName}} ORDER BY category NULLS LAST, nconst) AS people
+  FROM (SELECT DISTINCT tconst, category, nconst FROM t_title_principals WHERE nconst IS NOT NULL) LEFT JOIN names USING (nconst) GROUP BY tconst)""", """
+SELECT w.start_year, w.rank, w.imdb_title_id,
+       coalesce((SELECT list_sort(list(DISTINCT t.title)) FROM titles t WHERE t.imdb_title_id = w.imdb_title_id AND t.title IS NOT NULL), []) AS titles,
+       w.votes, w.rating, coalesce(c.people, []) AS people
+FROM winners w LEFT JOIN crew_of c ON c.tconst = w.imdb_title_id""")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from movielake.config import Scope
 from movielake.plans import (
+    awards,
     catalog,
     documents,
     lake,
@@ -591,6 +592,13 @@ def ratings_fact_history(spark: SparkSession, root: str, scope: Scope = DEFAULT)
     return ratings.fact_by_year(movies_ratings(spark, root, scope), inputs.archive(), inputs.feed())
 
 
+def annual_awards(spark: SparkSession, root: str, region: str = "US") -> DataFrame:
+    """For every release year the ten movies with the most votes when that year closed, with their titles and people."""
+    inputs = Inputs(spark, root)
+    dumps = [inputs.raw(t) for t in ("title_principals", "name_basics")]
+    return awards.annual_awards(titles_by_region(spark, root, region), *dumps, inputs.archive(), inputs.feed())
+
+
 def trending_titles_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per day, the ten titles that gained the most votes."""
     inputs = Inputs(spark, root)
