@@ -30,6 +30,7 @@ from movielake.plans import (
     profiles,
     ratings,
     reports,
+    totals,
     trending,
     upkeep,
     validation,
@@ -487,6 +488,13 @@ def rating_source_gap(spark: SparkSession, root: str) -> DataFrame:
     return catalog.rating_source_gap(inputs.raw("title_basics"), inputs.raw("title_ratings"), _latest(inputs))
 
 
+def catalogue_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Movies and people per region, genre and release year with every subtotal, from totals stored by year."""
+    inputs, folder = Inputs(spark, root), fresh_folder(spark, "totals")
+    totals.load_years(folder, *(inputs.raw(t) for t in ("title_basics", "title_akas", "title_principals")))
+    return totals.catalogue_totals(totals.read_totals(spark, folder))
+
+
 def movie_profiles(spark: SparkSession, root: str) -> DataFrame:
     """One nested record per eligible movie, written as a table to be copied into a database."""
     inputs = Inputs(spark, root)

@@ -77,6 +77,7 @@ _SIMPLE_TYPES = {
     "boolean": T.BooleanType(),
     "timestamp": T.TimestampType(),
     "date": T.DateType(),
+    "binary": T.BinaryType(),
 }
 
 
