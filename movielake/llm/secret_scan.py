@@ -218,7 +218,9 @@ def fit(findings: DataFrame) -> PipelineModel:
     columns = features(F.col("value"), F.col("before"), F.col("after"))
     rows = findings.select("label", *(c.cast("double").alias(name) for name, c in columns.items()))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(columns), outputCol="features"), forest]).fit(rows)
+    model = Pipeline(stages=[VectorAssembler(inputCols=list(columns), outputCol="features"), forest]).fit(rows)
+    # A fitted forest holds on to the session, which can't be sent to tasks once it has observed a query; a copy doesn't.
+    return model.copy()
 
 
 def findings(docs: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
