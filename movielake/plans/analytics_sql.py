@@ -286,6 +286,21 @@ SELECT update_id, tconst, observed_at, landed_at,
        CAST(floor((epoch_us(landed_at) - epoch_us(observed_at)) / 1000000) AS BIGINT) AS lateness_seconds
 FROM readings WHERE landed_at > observed_at + INTERVAL 48 HOURS""")
 
+VOTE_SURGES_SQL = _with(f"""{FEED_CTES},
+counted AS (
+  SELECT tconst, observed_at AS seen, arg_max(numVotes, update_id) AS votes FROM on_time GROUP BY ALL),
+judged AS (
+  SELECT c.tconst, c.seen, c.votes - w.votes AS gain,
+         coalesce(c.votes - w.votes >= 100 AND c.votes - w.votes > w.votes - p.votes
+                  AND w.seen > c.seen - INTERVAL 14 DAYS, false) AS surges
+  FROM counted c
+  ASOF LEFT JOIN counted w ON w.tconst = c.tconst AND w.seen <= c.seen - INTERVAL 7 DAYS
+  ASOF LEFT JOIN counted p ON p.tconst = c.tconst AND p.seen <= c.seen - INTERVAL 35 DAYS),
+runs AS (
+  SELECT *, count(*) FILTER (NOT surges) OVER (PARTITION BY tconst ORDER BY seen) AS calm FROM judged)""", """
+SELECT tconst, min(seen) AS started_at, max(seen) AS ended_at, count(*) AS readings, max(gain) AS peak_gain
+FROM runs WHERE surges GROUP BY tconst, calm""")
+
 TRENDING_TITLES_DAILY_SQL = _with(f"{DUMP_CTES},\n{FEED_CTES}", """
 SELECT day, CAST(rank AS INTEGER) AS rank, tconst, gain, b.primaryTitle AS primary_title FROM (
   SELECT *, row_number() OVER (PARTITION BY day ORDER BY gain DESC, tconst) AS rank

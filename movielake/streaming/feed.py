@@ -34,6 +34,19 @@ def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     return reader.parquet(landing)
 
 
+def append_available(stream: DataFrame, table_path: str, checkpoint: str) -> None:
+    """Append everything that has landed to a Parquet table; the file sink commits each batch once."""
+    query = (
+        stream.writeStream.format("parquet")
+        .option("path", table_path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def is_late(limit: str = LATENESS) -> Column:
     return F.col("landed_at") > F.col("observed_at") + F.expr(f"INTERVAL {limit}")
 
@@ -175,17 +188,8 @@ def late_readings_stream(feed: DataFrame) -> DataFrame:
 
 def run_late(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
              max_files_per_trigger: int | None = None) -> None:
-    """Append late readings to a Parquet side table; the file sink commits each batch once."""
-    stream = late_readings_stream(read_feed_stream(spark, landing, max_files_per_trigger))
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Append late readings to a Parquet side table."""
+    append_available(late_readings_stream(read_feed_stream(spark, landing, max_files_per_trigger)), table_path, checkpoint)
 
 
 def late_readings(spark: SparkSession, table_path: str) -> DataFrame:
