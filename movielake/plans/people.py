@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from movielake.functions.json import with_json_value
 from movielake.functions.dump import split_list, typed_column
 from movielake.operators.overlap import top_overlaps
+from movielake.operators.teams import recurring_groups
 from movielake.plans.movies import eligible_movies
 from movielake.schemas import DUMP_COLUMNS
 from movielake.sources.dumps import raw_columns, typed
@@ -176,3 +177,10 @@ def related_movies(principals_raw: DataFrame, basics_raw: DataFrame, n: int = 10
     cast = movie_credits(principals_raw, basics_raw).select(F.col("imdb_title_id").alias("item"), F.col("nconst").alias("member"))
     found = top_overlaps(cast.where(F.col("member").isNotNull()).distinct(), n)
     return found.select(F.col("item").alias("imdb_title_id"), "rank", F.col("other").alias("related_id"), "shared")
+
+
+def recurring_teams(principals_raw: DataFrame, basics_raw: DataFrame, min_movies: int = 3) -> DataFrame:
+    """Groups of two or more people who are credited together, in any category, on at least ``min_movies`` eligible movies."""
+    credits = movie_credits(principals_raw, basics_raw).where(F.col("nconst").isNotNull())
+    links = credits.groupBy(F.col("imdb_title_id").alias("item"), F.col("nconst").alias("member")).agg(F.min("start_year").alias("year"))
+    return recurring_groups(links, min_movies).withColumnRenamed("items", "movies")

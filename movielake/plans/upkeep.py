@@ -16,6 +16,7 @@ from movielake.config import Scope
 from movielake.plans import movies as M
 from movielake.plans.lake import require_rows
 from movielake.schemas import LAKE_TABLE_ORDER, LAKE_TABLES, REFRESH_SCHEMA, columns
+from movielake.sinks.compaction import compacted
 from movielake.sinks.parts import PartedTables, Parts, place_of
 from movielake.sources.documents import scan_documents, staging_rows
 from movielake.sources.inputs import Inputs
@@ -88,6 +89,24 @@ class KeptLake:
         if known != parts:
             self.tables.commit(known)
 
+    def compact(self, file_size: int = 128 << 20) -> None:
+        """Merges small data files into files of about ``file_size`` bytes, for all tables in one commit.
+
+        Rows stay as they are, in the same partitions; credits and people also
+        stay apart by the year they were loaded with.  Doing it again changes nothing.
+        """
+        before = parts = self.tables.parts()
+        for name in self.tables.tables:
+            options = {
+                "tmdb_movies": {"merge_parts": True},
+                FILES_TABLE: {"merge_parts": True},
+                "movies_principal_crew": {"sort_by": ["imdb_title_id", "ordering"]},
+                "movies_crew_names": {"by": ["birth_year"]},
+            }
+            parts = compacted(self.tables, name, parts, file_size, **options.get(name, {}))
+        if parts != before:
+            self.tables.commit(parts)
+
     def _taken_in(self, parts: Parts, since: dt.datetime | None, until: dt.datetime | None) -> Parts:
         """All parts with new documents and readings, and the facts of the movies that these mention written again."""
         documents, found = self._new_documents(parts, since, until)
@@ -135,7 +154,8 @@ class KeptLake:
         files = landed(self.inputs.documents(), since, until).join(self.tables.read(FILES_TABLE, parts), "file_name", "left_anti")
         if files.isEmpty():
             return {}, self.tables.read("tmdb_movies", {}).select("imdb_id")
-        label = f"load-{sum(name == FILES_TABLE for name, _ in parts):06d}"
+        loads = [int(part.removeprefix("load-")) for name, part in parts if name == FILES_TABLE]
+        label = f"load-{max(loads, default=-1) + 1:06d}"
         new = self.tables.write(files.select("file_name").distinct(), FILES_TABLE, label)
         new |= self.tables.write(staging_rows(scan_documents(files)), "tmdb_movies", label)
         return new, self.tables.read("tmdb_movies", new).select("imdb_id")

@@ -41,6 +41,7 @@ from movielake.schemas import (
     LATEST_SCHEMA,
 )
 from movielake.session import fresh_folder
+from movielake.sinks.compaction import count_files
 from movielake.sinks.tables import read_parquet_table, read_table, write_parquet, write_table
 from movielake.sources.documents import scan_documents, staging_rows
 from movielake.sources.dumps import malformed_counts, raw_columns
@@ -280,6 +281,31 @@ def lake_daily_refresh(spark: SparkSession, root: str, scope: Scope = DEFAULT, d
     return kept.tables.changes(before, kept.tables.parts()).where(F.col("table_name") != upkeep.FILES_TABLE)
 
 
+def _quarters(*landings: DataFrame) -> list[dt.datetime]:
+    """Starts of the UTC calendar quarters from the first landing to the last, and of the one after."""
+    times = reduce(DataFrame.unionAll, [rows.select(F.unix_micros("landed_at").alias("at")) for rows in landings])
+    first, last = (dt.datetime.fromtimestamp(at / 1e6, dt.timezone.utc) for at in times.agg(F.min("at"), F.max("at")).first())
+    numbers = range(first.year * 4 + (first.month - 1) // 3, last.year * 4 + (last.month - 1) // 3 + 2)
+    return [dt.datetime(n // 4, n % 4 * 3 + 1, 1, tzinfo=dt.timezone.utc) for n in numbers]
+
+
+def lake_compaction(spark: SparkSession, root: str, scope: Scope = DEFAULT, file_size: int = 128 << 20) -> DataFrame:
+    """A lake refreshed quarter by quarter, then compacted: rows of each table, and its data files before and after."""
+    inputs = Inputs(spark, root)
+    _, second, *later = _quarters(inputs.documents(), inputs.feed())
+    kept = _built_before(spark, root, scope, second)
+    for since, until in zip([second, *later], later):
+        kept.refresh(since, until)
+    before = kept.tables.parts()
+    kept.compact(file_size)
+    after = kept.tables.parts()
+    rows = [
+        (name, kept.tables.read(name, after).count(), count_files(kept.tables, name, before), count_files(kept.tables, name, after))
+        for name in LAKE_TABLE_ORDER
+    ]
+    return spark.createDataFrame(rows, "table_name string, rows bigint, files_before bigint, files_after bigint")
+
+
 def quality_non_empty(spark: SparkSession, root: str) -> DataFrame:
     """Build the lake and report, per table, whether it has rows."""
     out = fresh_folder(spark, "lake")
@@ -556,6 +582,12 @@ def related_movies(spark: SparkSession, root: str) -> DataFrame:
     return people.related_movies(inputs.raw("title_principals"), inputs.raw("title_basics"))
 
 
+def recurring_teams(spark: SparkSession, root: str, min_movies: int = 3) -> DataFrame:
+    """Groups of people who keep making movies together."""
+    inputs = Inputs(spark, root)
+    return people.recurring_teams(inputs.raw("title_principals"), inputs.raw("title_basics"), min_movies)
+
+
 def orphan_credits(spark: SparkSession, root: str) -> DataFrame:
     """Credits naming a person missing from the people dump."""
     inputs = Inputs(spark, root)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,10 +63,15 @@ class PartedTables:
         ``by`` are the columns to partition a part by that has a name.
         """
         schema, keys = self.tables[name]
+        ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return self.save(arranged(ordered, keys or by, sort_by), name, part)
+
+    def save(self, writer: DataFrameWriter, name: str, part: str) -> Parts:
+        """Runs a writer of a table's rows on a new folder and returns their parts."""
+        keys = self.tables[name][1]
         load = f"load={uuid.uuid4().hex[:12]}"
         folder = f"{self.root}/{name}/{load}"
-        ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        arranged(ordered, keys or by, sort_by).parquet(folder)
+        writer.parquet(folder)
         if not keys:
             return {(name, part): load}
         hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
