@@ -447,6 +447,12 @@ def link_tmdb_documents(spark: SparkSession, root: str) -> DataFrame:
     return documents.link_by_title(scan_documents(inputs.documents()), inputs.raw("title_basics"))
 
 
+def link_misspelt_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The movie probably meant by documents whose title has a typing error or whose year is off by one."""
+    inputs = Inputs(spark, root)
+    return documents.link_misspelt(scan_documents(inputs.documents()), inputs.raw("title_basics"))
+
+
 # --- catalogue analytics -----------------------------------------------------------------
 
 
@@ -667,6 +673,12 @@ def person_rank(spark: SparkSession, root: str) -> DataFrame:
     return network.person_rank(inputs.raw("title_principals"), inputs.raw("title_basics"))
 
 
+def co_credit_cores(spark: SparkSession, root: str) -> DataFrame:
+    """How deep in the densely connected part of the co-credit network each person is."""
+    inputs = Inputs(spark, root)
+    return network.co_credit_cores(inputs.raw("title_principals"), inputs.raw("title_basics"))
+
+
 # --- near duplicates and learned jobs ------------------------------------------------------------
 
 

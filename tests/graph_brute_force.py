@@ -64,3 +64,14 @@ def ranks(links, damping=0.85):
     a = np.eye(n) - damping * m
     r = np.linalg.solve(a, np.full(n, (1 - damping) / n))
     return {p: r[index[p]] for p in order}
+
+
+def cores(links):
+    nodes, nbrs = neighbours(links)
+    left, out, k = set(nodes), {}, 0
+    while left:
+        low = {p for p in left if len(nbrs[p] & left) <= k}
+        out |= dict.fromkeys(low, k)
+        left -= low
+        k += not low
+    return out
