@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from movielake.llm import chat_format, metric_search, warc
@@ -105,3 +106,31 @@ def test_one_query_for_each_id(spark):
     rows = spark.createDataFrame([(50, [1.0, 0.0]), (50, [0.0, 2.0]), (1, [1.0, 0.0]), (2, [3.0, 0.0])], "vec_id long, embedding array<double>")
     found = metric_search.top_matches(rows, F.col("vec_id") == 50, k=2, scale=1).collect()
     assert [(r["rank"], r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 2, 3), (2, 1, 1)]
+
+
+def test_grouped_vectors_are_searched_in_few_regions(spark):
+    rng = np.random.default_rng(6)
+    middles = rng.normal(0, 40, (12, 16))
+    points = np.floor(middles[rng.integers(0, 12, 3000)] + rng.normal(0, 1, (3000, 16)))
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(points.tolist())], "vec_id long, embedding array<double>")
+    found = {}
+    for r in metric_search.top_matches(rows, F.col("vec_id") % 20 == 0, scale=1, tree_rows=50, block_rows=40).collect():
+        found.setdefault(r.query_id, {})[r["rank"]] = (r.vec_id, r.score)
+    scores = points[::20] @ points.T
+    for q, own in zip(range(0, 3000, 20), scores, strict=True):
+        best = sorted((-s, i) for i, s in enumerate(own.tolist()) if i != q)[:5]
+        assert found[q] == {k: (i, -s) for k, (s, i) in enumerate(best, 1)}
+    # With the fifth score known, few regions can hold a better one.
+    near = np.argmin(((points[:, None] - middles) ** 2).sum(2), axis=1)
+    radii = np.array([np.linalg.norm(points[near == g] - m, axis=1).max() for g, m in enumerate(middles)])
+    regions = metric_search.Regions(middles, radii, np.ones(12, np.int64))
+    queries = [(q, points[q].tolist(), 0, 0, float(found[q][5][1])) for q in found]
+    asked = spark.createDataFrame(queries, "vec_id long, v array<double>, home long, block long, least double")
+    assert metric_search.promising(asked, regions).count() < 0.2 * 12 * len(found)
+
+
+def test_vector_search_in_empty_table(spark):
+    rows = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert metric_search.top_matches(rows, F.col("vec_id") == 1).count() == 0
+    unasked = spark.createDataFrame([(1, [1.0])], rows.schema)
+    assert metric_search.top_matches(unasked, F.col("vec_id") == 2).count() == 0
