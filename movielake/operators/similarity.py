@@ -41,7 +41,12 @@ def similar_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = 12, rows
 
     Identical word sets are hashed once and matched as one set, then expanded
     back to ids by joins, so many copies of one title cost output rows, not
-    candidate comparisons.
+    candidate comparisons.  Sets whose sizes alone rule the threshold out are
+    no candidates.
+
+    All joins sort both sides: every side grows with the sets, and Spark, which
+    guesses the size of buckets and candidates from the files, would send them whole
+    through the driver.
     """
     keyed = sets.select("id", F.array_sort("words").alias("words"))
     # Each distinct word set gets an id; the checkpoint keeps the ids fixed if
@@ -52,24 +57,27 @@ def similar_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = 12, rows
     )
     signed = distinct_sets.select("set_key", "words", minhash_signature(F.col("words"), bands * rows).alias("sig"))
     buckets = signed.select(
-        "set_key", F.posexplode(band_buckets(F.col("sig"), bands, rows)).alias("band", "bucket")
+        "set_key", F.size("words").alias("size"), F.posexplode(band_buckets(F.col("sig"), bands, rows)).alias("band", "bucket")
     )
-    a, b = buckets.alias("a"), buckets.alias("b")
+    a, b = buckets.alias("a"), buckets.hint("merge").alias("b")
+    # Different sets of one size differ in a word on either side at least.
+    apart = (F.col("a.size") == F.col("b.size")).cast("int")
+    most = (F.least("a.size", "b.size") - apart) / (F.greatest("a.size", "b.size") + apart)
     candidates = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")))
-        .where(F.col("a.set_key") < F.col("b.set_key"))
+        .where((F.col("a.set_key") < F.col("b.set_key")) & (most >= F.lit(threshold)))
         .select(F.col("a.set_key").alias("key_a"), F.col("b.set_key").alias("key_b"))
         .distinct()
     )
-    wa, wb = distinct_sets.alias("wa"), distinct_sets.alias("wb")
+    wa, wb = distinct_sets.hint("merge").alias("wa"), distinct_sets.hint("merge").alias("wb")
     similar_sets = (
         candidates.join(wa, F.col("key_a") == F.col("wa.set_key"))
         .join(wb, F.col("key_b") == F.col("wb.set_key"))
         .select("key_a", "key_b", jaccard(F.col("wa.words"), F.col("wb.words")).alias("jaccard"))
         .where(F.col("jaccard") >= F.lit(threshold))
     )
-    members = keyed.join(distinct_sets, "words").select("id", "set_key")
-    ma, mb = members.alias("ma"), members.alias("mb")
+    members = keyed.join(distinct_sets.hint("merge"), "words").select("id", "set_key")
+    ma, mb = members.hint("merge").alias("ma"), members.hint("merge").alias("mb")
     across = (
         similar_sets.join(ma, F.col("key_a") == F.col("ma.set_key"))
         .join(mb, F.col("key_b") == F.col("mb.set_key"))

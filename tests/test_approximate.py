@@ -154,3 +154,14 @@ def test_similar_pairs_on_copies_and_near_copies(spark):
         ("t1", "t2"): 1.0, ("t1", "t3"): 1.0, ("t2", "t3"): 1.0,
         ("t1", "t4"): 5 / 6, ("t2", "t4"): 5 / 6, ("t3", "t4"): 5 / 6,
     }
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_similar_pairs_send_no_side_through_the_driver(spark):
+    from movielake.operators.similarity import similar_pairs
+
+    rows = [("t1", ["a", "b", "c"]), ("t2", ["a", "b", "c"])]
+    assert "BroadcastExchange" not in _plan(similar_pairs(spark.createDataFrame(rows, "id string, words array<string>")))
