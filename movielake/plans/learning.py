@@ -17,6 +17,7 @@ from movielake.operators.similarity import similar_pairs
 from movielake.functions.text import word_set
 from movielake.plans.movies import eligible_movies
 from movielake.plans.ratings import best_rating
+from movielake.session import shared_folder
 
 
 def similar_titles(basics_raw: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -80,8 +81,8 @@ def widest_gap(behind: DataFrame, truth: DataFrame) -> int:
 
     Tags are counted by gap first, so the driver sees one row for each gap.
     """
-    trained = behind.join(truth.select("id").distinct(), "id", "left_semi")
-    hits = trained.join(truth.withColumn("hit", F.lit(1)), ["id", "genre"], "left")
+    trained = behind.join(truth.select("id").distinct().hint("merge"), "id", "left_semi")
+    hits = trained.join(truth.withColumn("hit", F.lit(1)).hint("merge"), ["id", "genre"], "left")
     counts = hits.groupBy("gap").agg(F.count(F.lit(1)).alias("tags"), F.count("hit").alias("hits")).orderBy("gap").collect()
     total, tags, right, best, widest = truth.count(), 0, 0, -1.0, 0
     for row in counts:
@@ -91,6 +92,12 @@ def widest_gap(behind: DataFrame, truth: DataFrame) -> int:
     return widest
 
 
+def _by_size(learned: DataFrame, few: int = 100_000) -> DataFrame:
+    """Keeps what was learned; joins copy it to every task if it has few rows, and sort both sides otherwise."""
+    kept = learned.checkpoint()
+    return kept.hint("broadcast" if kept.count() <= few else "merge")
+
+
 def genre_from_overview(latest: DataFrame) -> DataFrame:
     """Genres tagged from overview words by a naive Bayes model per genre.
 
@@ -100,21 +107,26 @@ def genre_from_overview(latest: DataFrame) -> DataFrame:
     whose score is close enough to the best; how close is learned from the
     training documents' own genres.
     Training is one aggregation over (genre, word) for all genres at once.
+
+    Tables with rows for every document or its words are joined by sorting.
+    Spark guesses their size from the files, far too low once texts are split into words,
+    and would send them whole through the driver.
     """
+    shared_folder(latest.sparkSession)  # checkpoints go there
     docs = latest.where((F.length(F.coalesce("overview", F.lit(""))) > 0) & (F.size("genre_names") > 0))
     docs = docs.select("id", "overview", F.array_distinct("genre_names").alias("genres"))
     docs = docs.withColumn("holdout", (F.col("id") % 10) == 0)
     train = docs.where(~F.col("holdout"))
     words = overview_words(docs)
-    train_words = words.join(train.select("id"), "id", "left_semi")
+    train_words = words.join(train.select("id").hint("merge"), "id", "left_semi")
     train_genres = train.select("id", F.explode("genres").alias("genre"))
     n_train = train.count()
 
     docs_per_genre = train_genres.groupBy("genre").agg(F.count(F.lit(1)).alias("n_pos"))
-    doc_freq = train_words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    together = train_words.join(train_genres, "id").groupBy("genre", "word").agg(F.count(F.lit(1)).alias("cp"))
+    doc_freq = _by_size(train_words.groupBy("word").agg(F.count(F.lit(1)).alias("df")))
+    together = train_words.join(train_genres.hint("merge"), "id").groupBy("genre", "word").agg(F.count(F.lit(1)).alias("cp"))
     n_neg = F.lit(n_train) - F.col("n_pos")
-    weights = (
+    weights = _by_size(
         together.join(doc_freq, "word")
         .select(
             "genre",
@@ -136,8 +148,8 @@ def genre_from_overview(latest: DataFrame) -> DataFrame:
     )
     sparse = known.join(weights, "word").groupBy("id", "genre").agg(F.sum("weight").alias("evidence"))
     scored = (
-        sparse.join(base, "id")
-        .join(genre_terms, "genre")
+        sparse.join(base.hint("merge"), "id")
+        .join(F.broadcast(genre_terms), "genre")
         .select(
             "id",
             "genre",
@@ -145,8 +157,8 @@ def genre_from_overview(latest: DataFrame) -> DataFrame:
         )
     )
     best = scored.groupBy("id").agg(F.max("score").alias("best"))
-    behind = scored.join(best, "id").select("id", "genre", F.floor((F.col("best") - F.col("score")) * GAP_STEPS).alias("gap"))
+    behind = scored.join(best.hint("merge"), "id").select("id", "genre", F.floor((F.col("best") - F.col("score")) * GAP_STEPS).alias("gap"))
     chosen = behind.where(F.col("gap") <= widest_gap(behind, train_genres))
     tags = chosen.groupBy("id").agg(F.sort_array(F.collect_list("genre")).alias("predicted"))
-    out = docs.select("id", "holdout").join(tags, "id", "left")
+    out = docs.select("id", "holdout").join(tags.hint("merge"), "id", "left")
     return out.select("id", F.coalesce("predicted", F.array().cast("array<string>")).alias("predicted"), "holdout")

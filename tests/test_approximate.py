@@ -165,3 +165,13 @@ def test_similar_pairs_send_no_side_through_the_driver(spark):
 
     rows = [("t1", ["a", "b", "c"]), ("t2", ["a", "b", "c"])]
     assert "BroadcastExchange" not in _plan(similar_pairs(spark.createDataFrame(rows, "id string, words array<string>")))
+
+
+def test_genre_tags_join_documents_by_sorting(spark):
+    from movielake.plans.learning import genre_from_overview
+
+    # Made-up documents.
+    rows = [(i, ["night ransom", "wedding mishap"][i % 2], [["Thriller"], ["Comedy"]][i % 2]) for i in range(1, 31)]
+    found = genre_from_overview(spark.createDataFrame(rows, "id bigint, overview string, genre_names array<string>"))
+    assert "BroadcastHashJoin [id" not in _plan(found)
+    assert {tuple(r.predicted) for r in found.where("id % 2 = 0").collect()} == {("Thriller",)}
