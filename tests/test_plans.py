@@ -87,3 +87,8 @@ def test_build_writes_quarantine_beside_staging(spark, sf001):
     lake.build_lake(Inputs(spark, sf001), out)
     quarantine = lake.read_quarantine(spark, out).collect()
     assert quarantine and {r.reason for r in quarantine} <= {"unparsable", "no_id", "mistyped"}
+
+
+def test_credits_grouped_by_movie_are_few_files(spark, sf01):
+    crew = Q.crew_roundtrip(spark, sf01)
+    assert len(crew.inputFiles()) < crew.select("imdb_title_id").distinct().count()
