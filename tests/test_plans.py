@@ -89,6 +89,12 @@ def test_build_writes_quarantine_beside_staging(spark, sf001):
     assert quarantine and {r.reason for r in quarantine} <= {"unparsable", "no_id", "mistyped"}
 
 
+def test_credits_are_dealt_out_by_movie_before_they_are_deduplicated(spark, sf001):
+    for query in (Q.cast_size_by_movie, Q.credits_by_category_year):
+        plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [tconst" in plan
+
+
 def test_credits_grouped_by_movie_are_few_files(spark, sf01):
     crew = Q.crew_roundtrip(spark, sf01)
     assert len(crew.inputFiles()) < crew.select("imdb_title_id").distinct().count()
