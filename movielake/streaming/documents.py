@@ -13,17 +13,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from movielake.schemas import DOCUMENTS_SCHEMA
 from movielake.sources.documents import document_elements, quarantine_rows, staging_rows, typed_elements
 from movielake.streaming.changelog import run_available
 
 
 def read_document_stream(spark: SparkSession, landing: str, named_by_folder: bool = False,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, bundled: bool = False) -> DataFrame:
     """Newly landed files as ``(file_name, body, landed_at)``.
 
     With ``named_by_folder`` each file sits in a ``file_name=<name>`` folder
-    and keeps that name; otherwise its path is its name.
+    and keeps that name; otherwise its path is its name.  With ``bundled`` the
+    documents land as Parquet files that hold these three columns for many
+    documents each, since listing and opening a file takes far longer than
+    reading one document.
     """
+    if bundled:
+        reader = spark.readStream.schema(DOCUMENTS_SCHEMA)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(landing)
     schema = "value string, file_name string" if named_by_folder else "value string"
     reader = spark.readStream.schema(schema).option("wholetext", True)
     if max_files_per_trigger:
@@ -58,8 +67,8 @@ def ingest_writer(staging_path: str, quarantine_path: str):
 
 def run_document_ingest(spark: SparkSession, landing: str, staging_path: str, quarantine_path: str,
                         checkpoint: str, named_by_folder: bool = False,
-                        max_files_per_trigger: int | None = None) -> None:
-    stream = read_document_stream(spark, landing, named_by_folder, max_files_per_trigger)
+                        max_files_per_trigger: int | None = None, bundled: bool = False) -> None:
+    stream = read_document_stream(spark, landing, named_by_folder, max_files_per_trigger, bundled)
     run_available(stream, ingest_writer(staging_path, quarantine_path), checkpoint, "append")
 
 
